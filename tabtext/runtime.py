@@ -93,3 +93,12 @@ def join_small(
     size = estimated_bytes(small, small.columns)
     right = F.broadcast(small) if size <= max_broadcast_bytes else small
     return big.join(right, on=keys, how=how)
+
+
+def local_path(path: str) -> str:
+    """The file-system path of a ``file:`` URI (or ``path`` unchanged), for Python-side file access."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path
