@@ -93,16 +93,35 @@ def feature_stages(spec: ModelSpec, min_df: float):
     return stages
 
 
-def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float) -> PipelineModel:
-    """Fit feature stages in order; the vocabulary ignores corpus singletons when they could enter it."""
+def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float, require_vocabulary: bool) -> PipelineModel:
+    """Fit feature stages in order.
+
+    The vocabulary ignores corpus singletons when they could enter it.  An
+    empty vocabulary fails when ``require_vocabulary``; otherwise the text
+    stages are left out and the other features carry the model.
+    """
     fitted = []
     current = df
+    without_text = False
     for stage in stages:
         if isinstance(stage, CountVectorizer):
             source = current
             if spec.remove_singletons and min_df < 2:
                 source = remove_singletons(current, stage.getInputCol())
             model = stage.fit(source)
+            if not model.vocabulary:
+                if require_vocabulary or not (spec.numeric_cols or spec.category_cols):
+                    raise ValueError(f"empty vocabulary at min_df={min_df}; use smaller min_df values")
+                without_text = True
+                continue
+        elif isinstance(stage, IDF) and without_text:
+            continue
+        elif isinstance(stage, VectorAssembler) and without_text:
+            model = VectorAssembler(
+                inputCols=[c for c in stage.getInputCols() if c != "tfidf"],
+                outputCol=stage.getOutputCol(),
+                handleInvalid=stage.getHandleInvalid(),
+            )
         elif hasattr(stage, "fit"):
             model = stage.fit(current)
         else:
@@ -119,12 +138,7 @@ def fit_features(df: DataFrame, spec: ModelSpec, min_df: float, require_vocabula
     admits terms of one document, so the removal runs only then; for the
     grid's values the fitted stages are the same either way.
     """
-    model = _fit_stages(feature_stages(spec, min_df), df, spec, min_df)
-    if require_vocabulary:
-        vocab = [s for s in model.stages if hasattr(s, "vocabulary")][0].vocabulary
-        if not vocab:
-            raise ValueError(f"empty vocabulary at min_df={min_df}; use smaller min_df values")
-    return model
+    return _fit_stages(feature_stages(spec, min_df), df, spec, min_df, require_vocabulary)
 
 
 def logistic(reg_param: float, threshold: float = THRESHOLD) -> LogisticRegression:
@@ -261,7 +275,7 @@ def fit_logistic_coefficients(rows: DataFrame, spec: ModelSpec, min_df: float, r
     labelled = with_label(rows, spec)
     features = fit_features(labelled, spec, min_df)
     model = logistic(reg_param).fit(features.transform(labelled))
-    vocab = [s for s in features.stages if hasattr(s, "vocabulary")][0].vocabulary
+    vocab = next((s.vocabulary for s in features.stages if hasattr(s, "vocabulary")), [])
     indexed = [f"{c[:-1] if c.endswith('2') else c}_indexed" for c in spec.category_cols]
     names = list(vocab) + [f"#{c}" for c in list(spec.numeric_cols) + indexed]
     coefs = model.coefficients.toArray().tolist()
