@@ -52,6 +52,8 @@ TOLERANCE = 1e-6
 TEST_SEED = 20170401
 VALIDATION_SEED = 20170402
 CATEGORY_COLUMNS = ["country2", "currency2"]
+# Training rows per partition: sparse text rows, a few kilobytes each.
+ROWS_PER_PARTITION = 20000
 NUMERIC_COLUMNS = ["days_campaign", "hours_prepa", "goal"]
 
 
@@ -167,23 +169,47 @@ def positive_probability(df: DataFrame) -> DataFrame:
 
 
 def _tune(fit_rows: DataFrame, valid_rows: DataFrame, spec: ModelSpec, reg_params, min_dfs, require_vocabulary, parallelism):
-    results = []
-    for min_df in min_dfs:
+    """Validation F1 of every (reg_param, min_df) candidate.
+
+    Features are fitted once per ``min_df`` (concurrently) and persisted;
+    then every regression fit runs as its own concurrent Spark job, so the
+    scheduler keeps all cores busy even when one fit's data has few
+    partitions.
+    """
+
+    def features_for(min_df):
         features = fit_features(fit_rows, spec, min_df, require_vocabulary)
         fit_set = features.transform(fit_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         valid_set = features.transform(valid_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
+        return min_df, fit_set, valid_set
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(min_dfs)))) as pool:
+        sets = list(pool.map(features_for, min_dfs))
 
-        def one(reg_param, fit_set=fit_set, valid_set=valid_set):
-            model = logistic(reg_param).fit(fit_set)
-            return E.f1_value(model.transform(valid_set), "label", "prediction")
+    def one(task):
+        reg_param, (min_df, fit_set, valid_set) = task
+        model = logistic(reg_param).fit(fit_set)
+        return float(reg_param), float(min_df), E.f1_value(model.transform(valid_set), "label", "prediction")
 
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            scores = list(pool.map(one, reg_params))
-        for reg_param, f1 in zip(reg_params, scores):
-            results.append((float(reg_param), float(min_df), float(f1)))
+    tasks = [(r, st) for st in sets for r in reg_params]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(one, tasks))
+    for _, fit_set, valid_set in sets:
         fit_set.unpersist()
         valid_set.unpersist()
-    return results
+    order = {(float(r), float(m)): i for i, (r, m) in enumerate((r, m) for m in min_dfs for r in reg_params)}
+    return sorted(results, key=lambda t: order[(t[0], t[1])])
+
+
+def training_partitions(spark: SparkSession, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """Partitions for the training rows: enough for ``rows_per_partition`` each, at least one.
+
+    Iterative fits run one Spark job per optimiser step, so partitions much
+    smaller than a task's useful work only add scheduling latency; the count
+    grows with the data and is capped at four waves of the cluster's cores.
+    """
+    wanted = -(-n_rows // rows_per_partition)
+    return max(1, min(wanted, 4 * spark.sparkContext.defaultParallelism))
 
 
 def train_job(
@@ -194,7 +220,7 @@ def train_job(
     reg_params: list[float] | None = None,
     min_dfs: list[float] | None = None,
     require_vocabulary: bool = False,
-    parallelism: int = 4,
+    parallelism: int | None = None,
     test_seed: int = TEST_SEED,
     validation_seed: int = VALIDATION_SEED,
 ) -> DataFrame:
@@ -211,7 +237,9 @@ def train_job(
     rows = with_label(with_row_position(read_parquet(spark, cleaned_path)), spec)
     rows = rows.withColumn("split", E.split_column(F.col("row_pos"), test_seed, 0.1))
     rows = rows.withColumn("fold", E.split_column(F.col("row_pos"), validation_seed, 0.3, ("fit", "validation")))
-    rows = rows.repartition(spark.sparkContext.defaultParallelism).persist(StorageLevel.MEMORY_AND_DISK)
+    parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
+    parts = training_partitions(spark, read_parquet(spark, cleaned_path).count())
+    rows = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
 
@@ -224,7 +252,7 @@ def train_job(
         require_vocabulary,
         parallelism,
     )
-    best = max(results, key=lambda r: r[2])
+    best = max(results, key=lambda r: r[2])  # first of the grid order among ties
     grid = spark.createDataFrame(
         [(r, m, f, (r, m, f) == best) for r, m, f in results],
         "reg_param double, min_df double, validation_f1 double, best boolean",
