@@ -62,3 +62,50 @@ def test_saved_model_reloads_to_same_scores(spark, sf001):
 def test_document_quality_needs_a_vocabulary(spark, sf0001):
     with pytest.raises(Exception):
         train_document_quality(spark, sf0001, min_dfs=[1e6])
+
+
+def test_logistic_fit_reaches_the_minimum(spark, sf001):
+    import numpy as np
+
+    from tabtext.operators import cleaning as C
+    from tabtext.plans.success_model import ModelSpec, fit_features, with_label
+    from tabtext.sources.files import read_table
+
+    spec = ModelSpec()
+    reg = 1e-2
+    rows = with_label(C.clean_campaigns(read_table(spark, sf001, "campaigns")), spec)
+    coefs = {r["feature"]: r["coefficient"] for r in M.fit_logistic(spark, sf001, min_df=55.0, reg_param=reg).collect()}
+    features = fit_features(rows, spec, 55.0)
+    data = features.transform(rows).select("features", "label").collect()
+    x = np.array([r["features"].toArray() for r in data])
+    y = np.array([r["label"] for r in data])
+    vocab = next(st.vocabulary for st in features.stages if hasattr(st, "vocabulary"))
+    names = list(vocab) + ["#days_campaign", "#hours_prepa", "#goal", "#country_indexed", "#currency_indexed"]
+    assert sorted(names) == sorted(n for n in coefs if n != "(intercept)")
+    w = np.array([coefs[n] for n in names])
+    s = x.std(axis=0, ddof=1)
+    live = s > 0
+    assert np.all(w[~live] == 0)
+    z = x[:, live] / s[live]
+
+    def objective(v, b):
+        m = b + z @ v
+        return np.mean(np.logaddexp(0, m) - y * m) + reg / 2 * np.sum(v**2)
+
+    v, b = w[live] * s[live], coefs["(intercept)"]
+    start = objective(v, b)
+    za = np.hstack([z, np.ones((len(y), 1))])
+    for _ in range(30):
+        p = 0.5 * (1 + np.tanh((b + z @ v) / 2))
+        g = np.concatenate([z.T @ (p - y) / len(y) + reg * v, [np.mean(p - y)]])
+        h = za.T @ (za * (p * (1 - p))[:, None]) / len(y)
+        h[:-1, :-1] += reg * np.eye(len(v))
+        step = np.linalg.lstsq(h + 1e-12 * np.eye(len(g)), g, rcond=None)[0]
+        t, current = 1.0, objective(v, b)
+        while t > 1e-8 and objective(v - t * step[:-1], b - t * step[-1]) > current:
+            t /= 2
+        if t <= 1e-8:
+            break
+        v, b = v - t * step[:-1], b - t * step[-1]
+    best = objective(v, b)
+    assert start - best <= 1e-6 * abs(best)
