@@ -56,3 +56,11 @@ def test_table_streams_match_batch_reports(spark, sf001):
     labels = {r["final_status"]: r["count"] for r in R.stream_class_balance(spark, sf001).collect()}
     clean = C.clean_campaigns(spark.read.parquet(os.path.join(sf001, "campaigns.parquet")))
     assert labels == {r["final_status"]: r["count"] for r in clean.groupBy("final_status").count().collect()}
+
+
+def test_stream_scores_equal_batch_scores(spark, sf001):
+    from tabtext.plans import campaign_model
+
+    streamed = Counter(tuple(r) for r in R.stream_score_campaigns(spark, sf001).collect())
+    batch = Counter(tuple(r) for r in campaign_model.score_campaigns(spark, sf001).collect())
+    assert streamed == batch and sum(batch.values()) > 0
