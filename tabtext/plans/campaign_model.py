@@ -26,7 +26,7 @@ from tabtext.plans.success_model import (
     score,
     train_job,
 )
-from tabtext.runtime import work_dir
+from tabtext.runtime import spread, work_dir
 from tabtext.sources.files import read_parquet, read_table, with_row_position, write_parquet
 
 
@@ -50,7 +50,7 @@ def model_run(spark: SparkSession, tables_dir: str, stop_words: bool = False) ->
     if _has(spark, os.path.join(run, "summary")):
         return run
     cleaned = os.path.join(run, "cleaned")
-    clean_job(read_table(spark, tables_dir, "campaigns"), cleaned)
+    clean_job(spread(read_table(spark, tables_dir, "campaigns")), cleaned)
     spec = ModelSpec(stop_words=stop_words, remove_singletons=not stop_words)
     train_job(cleaned, run, spark, spec)
     return run
@@ -94,21 +94,20 @@ def weighted_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every cleaned campaign with the saved model and write the scores as Parquet."""
     model = os.path.join(model_run(spark, tables_dir), "model")
-    clean = C.clean_campaigns(read_table(spark, tables_dir, "campaigns"))
+    clean = C.clean_campaigns(spread(read_table(spark, tables_dir, "campaigns")))
     out = work_dir(spark, "scored-campaigns")
     return read_parquet(spark, write_parquet(score(model, clean), out))
 
 
 def fit_logistic(spark: SparkSession, tables_dir: str, min_df: float = 55.0, reg_param: float = 1e-4) -> DataFrame:
     """Coefficients of the regression fitted on every cleaned campaign's features."""
-    clean = C.clean_campaigns(read_table(spark, tables_dir, "campaigns"))
-    rows = clean.repartition(spark.sparkContext.defaultParallelism)
+    rows = C.clean_campaigns(spread(read_table(spark, tables_dir, "campaigns")))
     return fit_logistic_coefficients(rows, ModelSpec(), min_df, reg_param)
 
 
 def split_train_test(spark: SparkSession, tables_dir: str, seed: int = TEST_SEED) -> DataFrame:
     """Every cleaned campaign with its seeded 90/10 ``split``."""
-    raw = with_row_position(read_table(spark, tables_dir, "campaigns"))
+    raw = spread(with_row_position(read_table(spark, tables_dir, "campaigns")))
     clean = C.clean_campaigns(raw, keep=["row_pos"])
     return clean.select("project_id", E.split_column(F.col("row_pos"), seed, 0.1).alias("split"))
 

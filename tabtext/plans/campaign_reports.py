@@ -16,13 +16,14 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over a view
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.operators import cleaning as C
 from tabtext.operators import profiles as P
-from tabtext.runtime import work_dir
+from tabtext.runtime import spread, work_dir
 from tabtext.sources.files import read_parquet, read_table, write_parquet
 
 
@@ -176,7 +177,7 @@ GROUP BY r.reason
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "campaigns")
+    return spread(read_table(spark, tables_dir, "campaigns"))
 
 
 def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,15 +207,18 @@ def clean_job(raw: DataFrame, output_path: str, reports_path: str | None = None)
     ``output_path`` is replaced.  When ``reports_path`` is given each
     profile is written there as a small Parquet table named after it.
     Returns the profiles (reloaded when written) and the cleaned table
-    under ``"clean_campaigns"``.
+    under ``"clean_campaigns"``.  The outputs are independent, so they are
+    written as concurrent Spark jobs.
     """
     spark = raw.sparkSession
     reports = profile_reports(raw)
+    outputs = {"clean_campaigns": (C.clean_campaigns(raw), output_path)}
     if reports_path:
-        for name, df in list(reports.items()):
-            reports[name] = read_parquet(spark, write_parquet(df, os.path.join(reports_path, name)))
-    write_parquet(C.clean_campaigns(raw), output_path)
-    reports["clean_campaigns"] = read_parquet(spark, output_path)
+        outputs.update({name: (df, os.path.join(reports_path, name)) for name, df in reports.items()})
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        written = dict(zip(outputs, pool.map(lambda item: write_parquet(*item), outputs.values())))
+    for name, path in written.items():
+        reports[name] = read_parquet(spark, path)
     return reports
 
 

@@ -17,7 +17,7 @@ from tabtext.operators import cleaning as C
 from tabtext.operators import features as FE
 from tabtext.operators import tokens as T
 from tabtext.plans.campaign_reports import CLEAN_CAMPAIGNS_SQL
-from tabtext.runtime import cut_lineage
+from tabtext.runtime import cut_lineage, spread
 from tabtext.sources.files import read_table
 
 # The tuning grid's minimum document frequencies.
@@ -136,7 +136,7 @@ UNION ALL SELECT project_id, '#currency_indexed', currency_indexed FROM ti
 
 def cleaned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned campaign rows of the ``campaigns`` table with their ``tokens``, unsaved."""
-    return T.tokenize(C.clean_campaigns(read_table(spark, tables_dir, "campaigns")))
+    return T.tokenize(C.clean_campaigns(spread(read_table(spark, tables_dir, "campaigns"))))
 
 
 ROW_KEY = "row_key"

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.operators import words as W
+from tabtext.runtime import spread
 from tabtext.sources.files import read_lines, read_table
 
 # Words of every line in DuckDB: trailing spaces cut, all-space lines give none.
@@ -92,7 +93,7 @@ GROUP BY lower(word) ORDER BY count DESC, word LIMIT 20
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+    return spread(read_table(spark, tables_dir, "text_lines"))
 
 
 def top_words_job(spark: SparkSession, input_path: str, k: int = 20, fold: bool = False) -> DataFrame:
@@ -153,5 +154,5 @@ def head_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent lower-cased words of the ``documents`` texts, split into lines first."""
-    docs = read_table(spark, tables_dir, "documents").select("text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
     return W.top_words(W.word_count(W.split_lines(docs), fold=True))

@@ -102,3 +102,17 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer partitions.
+
+    A file with a single row group is read by one task, which would then do
+    all the narrow, CPU-heavy work (casts, regexes, tokenising) alone.  Large
+    inputs already scan as many partitions and are returned unchanged, so
+    this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

@@ -102,7 +102,9 @@ def test_describe_numeric(spark):
 
 
 def test_cleaning_path_has_no_shuffle_or_python(spark, sf001):
-    plan = C.clean_campaigns(R._raw(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    from tabtext.sources.files import read_table
+
+    plan = C.clean_campaigns(read_table(spark, sf001, "campaigns"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
