@@ -223,6 +223,7 @@ def train_job(
     parallelism: int | None = None,
     test_seed: int = TEST_SEED,
     validation_seed: int = VALIDATION_SEED,
+    report=print,
 ) -> DataFrame:
     """Train, tune and save the classifier from a cleaned Parquet table.
 
@@ -230,6 +231,8 @@ def train_job(
     ``test_predictions`` and ``summary`` under ``run_path`` and returns the
     one-row summary: chosen ``reg_param`` and ``min_df``, their
     ``validation_f1``, ``test_f1`` and the train and test row counts.
+    The test F1 and the confusion matrix (at most one line per label and
+    prediction pair) go to ``report``.
     """
     spec = spec or ModelSpec()
     reg_params = reg_params or REG_PARAMS
@@ -273,7 +276,11 @@ def train_job(
     )
     write_parquet(predictions, os.path.join(run_path, "test_predictions"))
     saved = read_parquet(spark, os.path.join(run_path, "test_predictions"))
+    confusion = E.confusion_matrix(saved, spec.label_col, "prediction")
     test_f1 = E.f1_value(saved, spec.label_col, "prediction")
+    report(f"test weighted F1 {test_f1:.6f} (reg_param {best[0]:g}, min_df {best[1]:g}, validation F1 {best[2]:.6f})")
+    for row in confusion.orderBy(spec.label_col, "prediction").collect():
+        report(f"  {spec.label_col}={row[0]:g} prediction={row[1]:g} rows={row[2]}")
     counts = {r["split"]: r["n"] for r in rows.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     summary = spark.createDataFrame(
         [(best[0], best[1], best[2], test_f1, int(counts.get("train", 0)), int(counts.get("test", 0)))],

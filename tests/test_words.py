@@ -96,3 +96,28 @@ def test_top_words_plan_is_partial_aggregate_and_top_k(spark, sf001):
     assert "TakeOrderedAndProject" in plan
     assert "partial_count" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def _java_split(line: str) -> list[str]:
+    """Reference behaviour of Java's String.split(" "), written out plainly."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+def test_word_count_equals_brute_force_on_generated_lines(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(7)
+    pieces = ["a", "A", "b", "", " ", "  ", "\t", "x\ty", "\u00e9", "e\u0301", "\U0001f600", "cat,", "The"]
+    lines = ["".join(rng.choice(pieces) for _ in range(rng.randint(0, 8))) for _ in range(400)]
+    lines += ["", " ", "   ", " lead", "trail  ", "\t"]
+    want = Counter(w for line in lines for w in _java_split(line))
+    got = {r["word"]: r["count"] for r in W.word_count(_lines(spark, lines)).collect()}
+    assert got == dict(want)
+    folded = {r["word"]: r["count"] for r in W.word_count(_lines(spark, lines), fold=True).collect()}
+    assert sum(folded.values()) == sum(want.values())
