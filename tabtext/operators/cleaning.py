@@ -145,7 +145,8 @@ def clean_campaigns(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     typed = typed_campaigns(raw)
     kept = keep_labels(keep_positive_goal(keep_valid_durations(typed)))
-    return kept.select(*CLEAN_COLUMNS, *(keep or []))
+    superseded = ["country", "currency", *EPOCH_COLUMNS]
+    return kept.drop(*DROPPED_COLUMNS, *superseded).select(*CLEAN_COLUMNS, *(keep or []))
 
 
 def rejection_reason(df: DataFrame) -> Column:

@@ -15,8 +15,6 @@ their size is measured.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -178,8 +176,3 @@ def assembled_features(
 def corpus_size(df: DataFrame) -> int:
     """Number of rows (documents) of ``df``, the ``N`` of IDF."""
     return int(df.count())
-
-
-def idf_value(n_docs: int, documents: int) -> float:
-    """``ln((N + 1) / (documents + 1))``, the smoothed IDF of one term."""
-    return math.log((n_docs + 1) / (documents + 1))
