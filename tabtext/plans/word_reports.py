@@ -9,7 +9,6 @@ in DuckDB SQL over a view named after the table; tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabtext.operators import words as W
 from tabtext.runtime import spread

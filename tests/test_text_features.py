@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabtext.operators import features as FE
 from tabtext.operators import tokens as T

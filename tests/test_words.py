@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tabtext.operators import words as W
 from tabtext.plans import word_reports as R
