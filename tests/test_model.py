@@ -109,3 +109,19 @@ def test_logistic_fit_reaches_the_minimum(spark, sf001):
         v, b = v - t * step[:-1], b - t * step[-1]
     best = objective(v, b)
     assert start - best <= 1e-6 * abs(best)
+
+
+def test_vocabulary_ignores_singletons_when_min_df_admits_them(spark):
+    from tabtext.plans.success_model import ModelSpec, fit_features
+
+    # Made-up campaign rows: "rare" occurs once in the corpus, "x" twice in one row.
+    rows = spark.createDataFrame(
+        [("a", "common rare x x", 1.0, 1.0, 10, "US", "USD", 1.0), ("b", "common word", 2.0, 2.0, 20, "GB", "GBP", 0.0)],
+        "project_id string, text string, days_campaign double, hours_prepa double, goal int, country2 string, currency2 string, label double",
+    )
+    spec = ModelSpec()
+    vocab = next(s.vocabulary for s in fit_features(rows, spec, 1.0).stages if hasattr(s, "vocabulary"))
+    assert "rare" not in vocab and "common" in vocab and "x" in vocab
+    spec_keep = ModelSpec(remove_singletons=False)
+    kept = next(s.vocabulary for s in fit_features(rows, spec_keep, 1.0).stages if hasattr(s, "vocabulary"))
+    assert "rare" in kept

@@ -95,3 +95,14 @@ def test_singleton_removal_sends_no_list_to_driver(spark):
 def test_reports_match_sql(spark, data_root, query, sql, folder):
     tables = os.path.join(data_root, folder)
     assert_same(query(spark, tables), tables, sql)
+
+
+def test_vocabularies_cap_each_min_df(spark):
+    df = _lists(spark, [["a", "a", "a", "b", "b", "c"], ["a", "b", "c"], ["c", "d"], ["d"]])
+    vocabs = FE.vocabularies(T.token_frequencies(df), [1.0, 2.0], max_size=2)
+    got = {}
+    for r in vocabs.collect():
+        got.setdefault(r["min_df"], set()).add(r["term"])
+    assert got == {1.0: {"a", "b"}, 2.0: {"a", "b"}}
+    sizes = {r["min_df"]: r["terms"] for r in FE.vocabulary_sizes(vocabs, [1.0, 2.0, 9.0]).collect()}
+    assert sizes == {1.0: 2, 2.0: 2, 9.0: 0}
