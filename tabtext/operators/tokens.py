@@ -39,11 +39,14 @@ def stop_words_remover(input_col: str = "tokens", output_col: str = "tokens") ->
 
 
 def remove_stop_words(df: DataFrame, tokens_col: str = "tokens", out: str | None = None) -> DataFrame:
-    """Drop English stop words from every token list; other tokens keep order and repeats."""
-    out = out or tokens_col
+    """Drop English stop words from every token list; other tokens keep order and repeats.
+
+    The MLlib stage cannot write over its input column, so it writes a
+    temporary column that then takes the name ``out`` (by default the input's).
+    """
     tmp = "_without_stop_words"
     removed = stop_words_remover(tokens_col, tmp).transform(df)
-    return removed.withColumn(out, F.col(tmp)).drop(tmp) if out != tmp else removed
+    return removed.withColumn(out or tokens_col, F.col(tmp)).drop(tmp)
 
 
 def token_frequencies(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
