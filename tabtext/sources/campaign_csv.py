@@ -7,11 +7,12 @@ all-text schema and no header; the first record of each file is its header,
 and each wanted column is picked from the position its own header gives it.
 
 Records are numbered in file order from the scan position.  A multi-line CSV
-file is read whole by one task, so its records form one contiguous run of
-``monotonically_increasing_id`` values; the run's start (the header) comes
-from a per-file aggregate, a table with one row per file that adaptive
-execution broadcasts when it is small.  The tagged records are saved to the
-checkpoint folder first, so recomputation can never renumber them.
+file is read whole by one task, so its records carry increasing
+``monotonically_increasing_id`` values in file order; a window per file
+numbers them and hands every record its file's first record (the header).
+The ids are assigned once, in the scan stage of the same job, and a retried
+scan task reads the same file in the same order, so numbering is stable; a
+file's window is one task, as its read already was.
 """
 
 from __future__ import annotations
@@ -19,10 +20,9 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabtext.runtime import cut_lineage
 from tabtext.sources.files import MISSING_MARKER
 
 # Widest record read; longer records are cut, as are fields beyond the header.
@@ -66,18 +66,17 @@ def read_csv_records(
         .option("pathGlobFilter", glob)
         .csv(root)
     )
-    tagged = cut_lineage(
-        raw.select(
-            _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
-            F.monotonically_increasing_id().alias("_id"),
-            F.array(*[F.col(f"_c{i}") for i in range(max_fields)]).alias("fields"),
-        )
+    tagged = raw.select(
+        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.array(*[F.col(f"_c{i}") for i in range(max_fields)]).alias("fields"),
     )
-    starts = tagged.groupBy("file_name").agg(
-        F.min("_id").alias("_start"), F.min_by("fields", "_id").alias("header")
-    )
-    return tagged.join(starts, "file_name").select(
-        "file_name", (F.col("_id") - F.col("_start")).alias("record_index"), "fields", "header"
+    in_file = Window.partitionBy("file_name").orderBy("_id")
+    return tagged.select(
+        "file_name",
+        (F.row_number().over(in_file) - 1).cast("bigint").alias("record_index"),
+        "fields",
+        F.first("fields").over(in_file).alias("header"),
     )
 
 
