@@ -30,24 +30,28 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(f"distinct_{col}s"))
 
 
-def _reduce(words: pa.Array, counts: pa.Array, k: int) -> tuple[pa.Array, pa.Array]:
-    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep what stays positive."""
-    if len(counts) <= k:
-        return words, counts
-    order = pc.array_sort_indices(counts, order="descending")
-    cut = counts.take(order)[k].as_py()
-    left = pc.subtract(counts, pa.scalar(cut, pa.int64()))
-    keep = pc.greater(left, 0)
-    return pc.filter(words, keep), pc.filter(left, keep)
-
+def _summaries(col: str, k: int):
+    """Per-partition Misra-Gries summary function for ``mapInArrow``.
 
-def _merge(words: pa.Array, counts: pa.Array, more_words: pa.Array, more_counts: pa.Array) -> tuple[pa.Array, pa.Array]:
-    table = pa.table({"w": pa.concat_arrays([words, more_words]), "c": pa.concat_arrays([counts, more_counts])})
-    summed = table.group_by("w").aggregate([("c", "sum")])
-    return summed.column("w").combine_chunks(), summed.column("c_sum").combine_chunks()
+    Everything it calls is defined inside it, so it is shipped to the
+    workers by value and needs only pyarrow there, not this package.
+    """
 
+    def reduce(words, counts):
+        # Subtract the (k+1)-th largest count and keep what stays positive.
+        if len(counts) <= k:
+            return words, counts
+        order = pc.array_sort_indices(counts, order="descending")
+        cut = counts.take(order)[k].as_py()
+        left = pc.subtract(counts, pa.scalar(cut, pa.int64()))
+        keep = pc.greater(left, 0)
+        return pc.filter(words, keep), pc.filter(left, keep)
+
+    def merge(words, counts, more_words, more_counts):
+        table = pa.table({"w": pa.concat_arrays([words, more_words]), "c": pa.concat_arrays([counts, more_counts])})
+        summed = table.group_by("w").aggregate([("c", "sum")])
+        return summed.column("w").combine_chunks(), summed.column("c_sum").combine_chunks()
 
-def _summaries(col: str, k: int):
     def summarise(batches):
         words = pa.array([], pa.string())
         counts = pa.array([], pa.int64())
@@ -56,8 +60,8 @@ def _summaries(col: str, k: int):
             values = batch.column(batch.schema.get_field_index(col))
             total += len(values)
             vc = pc.value_counts(values)
-            words, counts = _merge(words, counts, vc.field("values").cast(pa.string()), vc.field("counts").cast(pa.int64()))
-            words, counts = _reduce(words, counts, k)
+            words, counts = merge(words, counts, vc.field("values").cast(pa.string()), vc.field("counts").cast(pa.int64()))
+            words, counts = reduce(words, counts)
         yield pa.RecordBatch.from_arrays(
             [pa.concat_arrays([words, pa.array([None], pa.string())]), pa.concat_arrays([counts, pa.array([total], pa.int64())])],
             names=["value", "count"],
