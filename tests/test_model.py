@@ -125,3 +125,14 @@ def test_vocabulary_ignores_singletons_when_min_df_admits_them(spark):
     spec_keep = ModelSpec(remove_singletons=False)
     kept = next(s.vocabulary for s in fit_features(rows, spec_keep, 1.0).stages if hasattr(s, "vocabulary"))
     assert "rare" in kept
+
+
+def test_split_train_test_is_repeatable_and_near_ten_percent(spark, sf001):
+    from collections import Counter
+
+    first = Counter(tuple(r) for r in M.split_train_test(spark, sf001).collect())
+    second = Counter(tuple(r) for r in M.split_train_test(spark, sf001).collect())
+    assert first == second
+    n = sum(first.values())
+    test = sum(c for (_, side), c in first.items() if side == "test")
+    assert abs(test / n - 0.1) <= 4 * (0.09 / n) ** 0.5
