@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtext.llm import exact_dedup, personal_data, quality_rules
+from tabtext.llm import exact_dedup, language_id, licenses, packing, personal_data, pieces, quality_model, quality_rules
 from tabtext.sources.files import read_table
 
 EXACT_COPIES_SQL = r"""
@@ -27,6 +29,27 @@ def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.exact_groups(read_table(spark, tables_dir, "documents"))
 
 
+def _fold(column: str, folds: int):
+    """A fixed split of documents: CRC-32 of the id as text, modulo ``folds``."""
+    return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(folds)), F.lit(-1))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score per document from a network trained on four fifths of the labels."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    network = quality_model.train_quality(docs, labels.where(_fold("doc_id", 5) != 0))
+    return quality_model.score_quality(docs, network).select(
+        "doc_id", (_fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def document_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language per document, learned from three quarters of the language column."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.train_filters(docs.where(_fold("doc_id", 4) != 2))
+    return language_id.predict_language(docs, model).select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data per document: counts by kind, all spans, and a digest of the checksum-free kinds."""
     base = [k.name for k in personal_data.KINDS[:4]]
@@ -59,3 +82,24 @@ def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         (~failed & F.col("kept")).alias("kept"),
         "failed_rules",
     )
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of SentencePiece ids per document, with digests of the ids and of the text decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.piece_digests(read_table(spark, tables_dir, "documents"), pieces.read_vocabulary(path))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every piece of every document in training sequences of 2048 tokens; documents end with id 1."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        tokenized = packing.tokenize(read_table(spark, tables_dir, "documents"), file.read(), end_id=1)
+    return packing.pack(tokenized, length=2048).select(
+        F.col("id").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence names and notices found in each document."""
+    return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
