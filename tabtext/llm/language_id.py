@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtext.llm.text_arrays import LOWER, Texts, map_texts, mix, sums_by_text
+from tabtext.llm.text_arrays import LOWER, Texts, blocks, map_texts, mix, sums_by_text
 
 GRAM = 5
 SLOT_BITS = 20
@@ -89,28 +89,47 @@ def _has_letter(texts: Texts) -> np.ndarray:
     return found
 
 
+def predicted(model: LanguageFilters, texts: Texts) -> dict:
+    """``lang_pred`` and ``score`` of each text in a block."""
+    names = np.array([*model.languages, UNKNOWN], object)
+    known = _has_letter(texts)
+    if not model.languages:
+        return {"lang_pred": np.full(len(texts), UNKNOWN, object), "score": np.zeros(len(texts))}
+    slots, inside = _slots(texts)
+    grams = sums_by_text(inside, texts.offsets)
+    counts = np.zeros((len(texts), len(model.languages)))
+    for p, plane in enumerate(model.planes):
+        mask = plane[slots[0]]
+        for s in slots[1:]:
+            mask &= plane[s]
+        mask[~inside] = 0
+        for i in range(64 * p, min(64 * (p + 1), len(model.languages))):
+            counts[:, i] = sums_by_text((mask >> mask.dtype.type(i % 64)) & mask.dtype.type(1), texts.offsets)
+    wrong = model.fill**HASHES
+    counts = np.maximum(0, counts - grams[:, None] * wrong) / np.maximum(1e-9, 1 - wrong)
+    best, total = counts.argmax(axis=1), counts.sum(axis=1)
+    score = np.where(total > 0, counts.max(axis=1) / np.maximum(total, 1e-9), 1 / len(model.languages))
+    return {"lang_pred": names[np.where(known, best, len(model.languages))], "score": np.where(known, score, 0.0)}
+
+
 def predict_language(docs: DataFrame, model: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Id, ``lang_pred`` and ``score``: the winner's share of all languages' corrected counts."""
-    names = np.array([*model.languages, UNKNOWN], object)
+    return map_texts(docs, lambda texts: predicted(model, texts), {"lang_pred": "string", "score": "double"}, id_col, text_col)
+
+
+def keep_known_languages(docs: DataFrame, model: LanguageFilters, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter and so gets a language, with all their columns."""
+    columns = docs.columns
+    renamed = docs.toDF(*[f"c{i}" for i in range(len(columns))])
+    text = f"c{columns.index(text_col)}"
+
+    def run(batches):
+        for batch in batches:
+            texts = pc.fill_null(batch.column(text), "")
+            for start, stop in blocks(texts):
+                block = Texts.of(texts.slice(start, stop - start))
+                # A model that learned no language cannot reject a text that has letters.
+                keep = predicted(model, block)["lang_pred"] != UNKNOWN if model.languages else _has_letter(block)
+                yield batch.slice(start, stop - start).filter(pa.array(keep))
 
-    def compute(texts: Texts) -> dict:
-        slots, inside = _slots(texts)
-        grams = sums_by_text(inside, texts.offsets)
-        counts = np.zeros((len(texts), len(model.languages)))
-        for p, plane in enumerate(model.planes):
-            mask = plane[slots[0]]
-            for s in slots[1:]:
-                mask &= plane[s]
-            mask[~inside] = 0
-            for i in range(64 * p, min(64 * (p + 1), len(model.languages))):
-                counts[:, i] = sums_by_text((mask >> mask.dtype.type(i % 64)) & mask.dtype.type(1), texts.offsets)
-        wrong = model.fill**HASHES
-        counts = np.maximum(0, counts - grams[:, None] * wrong) / np.maximum(1e-9, 1 - wrong)
-        if not len(model.languages):
-            return {"lang_pred": [UNKNOWN] * len(texts), "score": np.zeros(len(texts))}
-        best, total = counts.argmax(axis=1), counts.sum(axis=1)
-        score = np.where(total > 0, counts.max(axis=1) / np.maximum(total, 1e-9), 1 / len(model.languages))
-        known = _has_letter(texts)
-        return {"lang_pred": names[np.where(known, best, len(model.languages))], "score": np.where(known, score, 0.0)}
-
-    return map_texts(docs, compute, {"lang_pred": "string", "score": "double"}, id_col, text_col)
+    return renamed.mapInArrow(run, renamed.schema).toDF(*columns)

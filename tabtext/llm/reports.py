@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtext.llm import exact_dedup, language_id, licenses, packing, personal_data, pieces, quality_model, quality_rules
+from tabtext.llm import exact_dedup, language_id, licenses, near_dedup, packing, personal_data, pieces, quality_model, quality_rules
 from tabtext.sources.files import read_table
 
 EXACT_COPIES_SQL = r"""
@@ -103,3 +103,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence names and notices found in each document."""
     return licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the smallest id of its group of texts that share 85 % of their shingles."""
+    return near_dedup.near_groups(read_table(spark, tables_dir, "documents"), threshold=85).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
