@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtext.llm import exact_dedup, language_id, licenses, near_dedup, packing, personal_data, pieces, quality_model, quality_rules
+from tabtext.llm import (
+    exact_dedup,
+    language_id,
+    language_model,
+    licenses,
+    near_dedup,
+    packing,
+    personal_data,
+    pieces,
+    quality_model,
+    quality_rules,
+)
 from tabtext.sources.files import read_table
 
 EXACT_COPIES_SQL = r"""
@@ -110,3 +121,9 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_dedup.near_groups(read_table(spark, tables_dir, "documents"), threshold=85).select(
         "doc_id", "n_shingles", "component_id", "kept"
     )
+
+
+def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram and mixing-model log10 probability per document, learned from four fifths of the documents."""
+    scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), _fold("doc_id", 5) != 1)
+    return scored.select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

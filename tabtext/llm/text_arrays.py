@@ -23,6 +23,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "string": pa.string(),
     "binary": pa.binary(),
+    "array<bigint>": pa.list_(pa.int64()),
 }
 
 ASCII_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
