@@ -12,7 +12,10 @@ NULL text counts as empty: its document is one end token.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+import re
+from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,33 +24,88 @@ from pyspark.sql import functions as F
 
 from tabtext.runtime import cut_lineage
 
-KNOWN_WORDS = 400_000  # ids of so many words are remembered in a worker
+KNOWN_WORDS = 800_000  # ids of so many words are remembered in a worker
 ROWS_AT_ONCE = 256
+WORD_END = "\x01"
+# Letters of the Latin script, whose lower case never depends on their neighbours, then ASCII punctuation.
+PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0132-\u017F]+)([!-/:-@\[-`{-~]*)")
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
-    """Text to little-endian unsigned 32-bit ids, for a tokenizer that drops white space.
+def _byte_symbols() -> dict[str, int]:
+    """The printable character that byte-level vocabularies use for each byte."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class WordEncoder:
+    """Text to little-endian unsigned 32-bit ids, for a byte-level BPE with word ends that drops white space.
 
     Such a tokenizer splits at white space before anything else, so the ids of
-    a text are those of its words in turn, and frequent words are looked up.
+    a text are those of its words in turn, and words seen before are looked up.
+    New words made of letters, with or without ASCII punctuation after them,
+    are merged together by tiktoken over the same merge ranks; the tokenizer
+    itself encodes all others.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {}
 
-    def encode(text: str) -> bytes:
-        words = text.split(" ")
-        missing = list({w for w in words if w not in known})
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.known: dict[str, bytes] = {}
+        self.ranks = self._merge_ranks(json.loads(tokenizer_json)["model"])
+
+    def _merge_ranks(self, model: dict):
+        """A tiktoken encoding over the merges, with ``WORD_END`` for the end of a word; its ids are ranks."""
+        import tiktoken
+
+        suffix, vocabulary, symbols = model["end_of_word_suffix"], model["vocab"], _byte_symbols()
+
+        def raw(token: str) -> bytes:
+            ends = token.endswith(suffix)
+            return bytes(symbols[c] for c in (token[: -len(suffix)] if ends else token)) + WORD_END.encode() * ends
+
+        merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
+        tokens = [*symbols, *[c + suffix for c in symbols], *["".join(m) for m in merges]]
+        ranks = {raw(t): i for i, t in enumerate(tokens)}
+        self.ids = np.array([vocabulary[t] for t in tokens], "<u4")
+        self.ends = np.array([t.endswith(suffix) for t in tokens])
+        return tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
+
+    def _learn(self, words: list[str]) -> None:
+        plain, pieces, counts, others = [], [], [], []
+        for word in words:
+            match = PLAIN_WORD.fullmatch(word)
+            if match and match[1].isalpha():
+                plain.append(word)
+                pieces.append(match[1].lower() + WORD_END)
+                counts.append(1 + bool(match[2]))
+                if match[2]:
+                    pieces.append(match[2] + WORD_END)
+            else:
+                others.append(word)
+        ranks = np.array(self.ranks.encode_ordinary("".join(pieces)), np.int64)
+        edges = np.concatenate([[0], np.flatnonzero(self.ends[ranks]) + 1])[np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])] * 4
+        ids = self.ids[ranks].tobytes()
+        self.known.update(zip(plain, [ids[a:b] for a, b in zip(edges.tolist(), edges[1:].tolist())]))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        words = text.replace("\n", " ").split(" ")
+        missing = set(words).difference(self.known)
         if missing:
-            if len(known) + len(missing) > KNOWN_WORDS:
-                known.clear()
-                missing = list(set(words))
-            for word, found in zip(missing, tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
-
-    return encode
+            if len(self.known) + len(missing) > KNOWN_WORDS:
+                self.known.clear()
+                missing = set(words)
+            self._learn(list(missing))
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder in each worker, with the words it remembers, for all tasks over the same tokenizer."""
+    return WordEncoder(tokenizer_json)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
