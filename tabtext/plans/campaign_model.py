@@ -1,14 +1,13 @@
 """Reports of the campaign success model, each reading the tables and one training run.
 
-``model_run`` runs the cleaning job and the training job once per tables
-folder, variant and session, and later reports (grid metrics, test
-predictions, confusion matrix, F1, scores) read that run's saved outputs, so
-they all describe the same model.
+The two training jobs clean the data and train anew at every call.  Later
+reports (grid metrics, test predictions, confusion matrix, F1, scores) read the
+outputs of the session's latest run on the same input files, so they all
+describe the same model.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,40 +29,43 @@ from tabtext.runtime import spread, work_dir
 from tabtext.sources.files import read_parquet, read_table, with_row_position, write_parquet
 
 
-def _run_folder(spark: SparkSession, tables_dir: str, variant: str) -> str:
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
-    return work_dir(spark, f"success-model-{variant}-{digest}", fresh=False)
+# Folder of the latest run of this session for each variant and state of the input files.
+_runs: dict[tuple[str, str, str], str] = {}
 
 
-def _has(spark: SparkSession, path: str) -> bool:
-    try:
-        read_parquet(spark, path).schema
-        return True
-    except Exception:
-        return False
+def _input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes when a file of the raw table is added, removed or rewritten."""
+    meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = read_table(spark, tables_dir, "campaigns").select(F.xxhash64(*meta).alias("file")).distinct()
+    row = files.agg(F.count("*"), F.sum(F.col("file").cast("decimal(20,0)"))).first()
+    return f"{os.path.abspath(tables_dir)} {row[0]} {row[1]}"
 
 
-def model_run(spark: SparkSession, tables_dir: str, stop_words: bool = False) -> str:
-    """Folder of the training run for ``tables_dir``, running cleaning and training if needed."""
+def model_run(spark: SparkSession, tables_dir: str, stop_words: bool = False, retrain: bool = False) -> str:
+    """Folder of a training run on the present data of ``tables_dir``.
+
+    A run of this session is used again if the input files are still the same,
+    unless ``retrain`` asks for a new one.
+    """
     variant = "stop-words" if stop_words else "singletons"
-    run = _run_folder(spark, tables_dir, variant)
-    if _has(spark, os.path.join(run, "summary")):
-        return run
-    cleaned = os.path.join(run, "cleaned")
-    clean_job(spread(read_table(spark, tables_dir, "campaigns")), cleaned)
-    spec = ModelSpec(stop_words=stop_words, remove_singletons=not stop_words)
-    train_job(cleaned, run, spark, spec)
-    return run
+    key = (spark.sparkContext.applicationId, variant, _input_state(spark, tables_dir))
+    if retrain or key not in _runs:
+        run = work_dir(spark, f"success-model-{variant}")
+        cleaned = os.path.join(run, "cleaned")
+        clean_job(spread(read_table(spark, tables_dir, "campaigns")), cleaned)
+        train_job(cleaned, run, spark, ModelSpec(stop_words=stop_words, remove_singletons=not stop_words))
+        _runs[key] = run
+    return _runs[key]
 
 
 def train_success_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, tune and save the model; one summary row with validation and test F1."""
-    return read_parquet(spark, os.path.join(model_run(spark, tables_dir), "summary"))
+    return read_parquet(spark, os.path.join(model_run(spark, tables_dir, retrain=True), "summary"))
 
 
 def train_success_model_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As ``train_success_model`` with English stop words removed from the tokens."""
-    return read_parquet(spark, os.path.join(model_run(spark, tables_dir, stop_words=True), "summary"))
+    return read_parquet(spark, os.path.join(model_run(spark, tables_dir, stop_words=True, retrain=True), "summary"))
 
 
 def grid_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

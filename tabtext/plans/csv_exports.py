@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tabtext.operators import cleaning as C
 from tabtext.operators.csv_exports import header_check, repaired_quote_lines
 from tabtext.plans.campaign_reports import clean_job
 from tabtext.runtime import work_dir
-from tabtext.sources.campaign_csv import read_campaign_exports
+from tabtext.sources.campaign_csv import EXPORT_FILES, read_campaign_exports
 from tabtext.sources.files import read_parquet, read_table, write_csv, write_parquet
 
 CSV_HEADER_CHECK_SQL = """
@@ -37,12 +35,14 @@ FROM campaign_csv_lines
 """
 
 
-def parse_exports(spark: SparkSession, root: str) -> DataFrame:
+def parse_exports(spark: SparkSession, root: str, glob: str = EXPORT_FILES) -> DataFrame:
     """Raw campaign records (``file_name``, ``record_no`` and the 14 raw columns) from a CSV folder."""
-    return read_campaign_exports(spark, root, C.RAW_COLUMNS)
+    return read_campaign_exports(spark, root, C.RAW_COLUMNS, glob)
 
 
-def clean_exports_job(spark: SparkSession, root: str, output_path: str, staging_path: str) -> DataFrame:
+def clean_exports_job(
+    spark: SparkSession, root: str, output_path: str, staging_path: str, reports_path: str
+) -> DataFrame:
     """Read a folder of CSV exports and write the cleaned training table as Parquet.
 
     The parsed records are staged as Parquet first: a multi-line CSV can only
@@ -51,9 +51,7 @@ def clean_exports_job(spark: SparkSession, root: str, output_path: str, staging_
     """
     records = parse_exports(spark, root)
     staged = read_parquet(spark, write_parquet(records, staging_path)).select(*C.RAW_COLUMNS)
-    return clean_job(staged, output_path, os.path.join(os.path.dirname(output_path), "reports"))[
-        "clean_campaigns"
-    ]
+    return clean_job(staged, output_path, reports_path)["clean_campaigns"]
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -40,7 +40,6 @@ from pyspark.sql import functions as F
 
 from tabtext.functions.text import TOKENS_SQL
 from tabtext.operators import evaluation as E
-from tabtext.operators.features import MAX_VOCABULARY
 from tabtext.operators.tokens import remove_singletons, stop_words_remover
 from tabtext.sources.files import read_parquet, with_row_position, write_parquet
 
@@ -57,6 +56,10 @@ ROWS_PER_PARTITION = 20000
 NUMERIC_COLUMNS = ["days_campaign", "hours_prepa", "goal"]
 
 
+# No cap on the vocabulary: every term in at least min_df rows enters it.
+ALL_TERMS = 2**31 - 1
+
+
 @dataclass
 class ModelSpec:
     """What the classifier reads: its text, label, numeric and category columns."""
@@ -77,7 +80,7 @@ def feature_stages(spec: ModelSpec, min_df: float):
     if spec.stop_words:
         stages.append(stop_words_remover("tokens", "tokens_kept"))
         tokens = "tokens_kept"
-    stages.append(CountVectorizer(inputCol=tokens, outputCol="tf", minDF=min_df, vocabSize=MAX_VOCABULARY))
+    stages.append(CountVectorizer(inputCol=tokens, outputCol="tf", minDF=min_df, vocabSize=ALL_TERMS))
     stages.append(IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0))
     inputs = ["tfidf"] + list(spec.numeric_cols)
     if spec.category_cols:
@@ -95,35 +98,27 @@ def feature_stages(spec: ModelSpec, min_df: float):
     return stages
 
 
-def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float, require_vocabulary: bool) -> PipelineModel:
+def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float) -> PipelineModel:
     """Fit feature stages in order.
 
-    The vocabulary ignores corpus singletons when they could enter it.  An
-    empty vocabulary fails when ``require_vocabulary``; otherwise the text
-    stages are left out and the other features carry the model.
+    The vocabulary ignores corpus singletons when they could enter it.  If no
+    term qualifies, the text's features are one constant zero, so the other
+    features and the intercept carry the model.
     """
     fitted = []
     current = df
-    without_text = False
+    no_terms = False
     for stage in stages:
         if isinstance(stage, CountVectorizer):
             source = current
             if spec.remove_singletons and min_df < 2:
                 source = remove_singletons(current, stage.getInputCol())
             model = stage.fit(source)
-            if not model.vocabulary:
-                if require_vocabulary or not (spec.numeric_cols or spec.category_cols):
-                    raise ValueError(f"empty vocabulary at min_df={min_df}; use smaller min_df values")
-                without_text = True
-                continue
-        elif isinstance(stage, IDF) and without_text:
+            no_terms = not model.vocabulary
+            if no_terms:
+                model = SQLTransformer(statement="SELECT *, 0.0D AS tfidf FROM __THIS__")
+        elif isinstance(stage, IDF) and no_terms:
             continue
-        elif isinstance(stage, VectorAssembler) and without_text:
-            model = VectorAssembler(
-                inputCols=[c for c in stage.getInputCols() if c != "tfidf"],
-                outputCol=stage.getOutputCol(),
-                handleInvalid=stage.getHandleInvalid(),
-            )
         elif hasattr(stage, "fit"):
             model = stage.fit(current)
         else:
@@ -133,14 +128,14 @@ def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float, require_v
     return PipelineModel(stages=fitted)
 
 
-def fit_features(df: DataFrame, spec: ModelSpec, min_df: float, require_vocabulary: bool = False) -> PipelineModel:
+def fit_features(df: DataFrame, spec: ModelSpec, min_df: float) -> PipelineModel:
     """Fitted feature stages for ``min_df``.
 
     Removing corpus singletons only changes a vocabulary whose ``min_df``
     admits terms of one document, so the removal runs only then; for the
     grid's values the fitted stages are the same either way.
     """
-    return _fit_stages(feature_stages(spec, min_df), df, spec, min_df, require_vocabulary)
+    return _fit_stages(feature_stages(spec, min_df), df, spec, min_df)
 
 
 def logistic(reg_param: float, threshold: float = THRESHOLD) -> LogisticRegression:
@@ -168,7 +163,7 @@ def positive_probability(df: DataFrame) -> DataFrame:
     return df.withColumn("p1", vector_to_array(F.col("probability")).getItem(1))
 
 
-def _tune(fit_rows: DataFrame, valid_rows: DataFrame, spec: ModelSpec, reg_params, min_dfs, require_vocabulary, parallelism):
+def _tune(fit_rows: DataFrame, valid_rows: DataFrame, spec: ModelSpec, reg_params, min_dfs, parallelism):
     """Validation F1 of every (reg_param, min_df) candidate.
 
     Features are fitted once per ``min_df`` (concurrently) and persisted;
@@ -178,7 +173,7 @@ def _tune(fit_rows: DataFrame, valid_rows: DataFrame, spec: ModelSpec, reg_param
     """
 
     def features_for(min_df):
-        features = fit_features(fit_rows, spec, min_df, require_vocabulary)
+        features = fit_features(fit_rows, spec, min_df)
         fit_set = features.transform(fit_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         valid_set = features.transform(valid_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
         return min_df, fit_set, valid_set
@@ -201,15 +196,14 @@ def _tune(fit_rows: DataFrame, valid_rows: DataFrame, spec: ModelSpec, reg_param
     return sorted(results, key=lambda t: order[(t[0], t[1])])
 
 
-def training_partitions(spark: SparkSession, n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+def training_partitions(n_rows: int, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
     """Partitions for the training rows: enough for ``rows_per_partition`` each, at least one.
 
     Iterative fits run one Spark job per optimiser step, so partitions much
     smaller than a task's useful work only add scheduling latency; the count
-    grows with the data and is capped at four waves of the cluster's cores.
+    grows with the data, so a partition's size stays bounded.
     """
-    wanted = -(-n_rows // rows_per_partition)
-    return max(1, min(wanted, 4 * spark.sparkContext.defaultParallelism))
+    return max(1, -(-n_rows // rows_per_partition))
 
 
 def train_job(
@@ -219,7 +213,6 @@ def train_job(
     spec: ModelSpec | None = None,
     reg_params: list[float] | None = None,
     min_dfs: list[float] | None = None,
-    require_vocabulary: bool = False,
     parallelism: int | None = None,
     test_seed: int = TEST_SEED,
     validation_seed: int = VALIDATION_SEED,
@@ -241,7 +234,7 @@ def train_job(
     rows = rows.withColumn("split", E.split_column(F.col("row_pos"), test_seed, 0.1))
     rows = rows.withColumn("fold", E.split_column(F.col("row_pos"), validation_seed, 0.3, ("fit", "validation")))
     parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
-    parts = training_partitions(spark, read_parquet(spark, cleaned_path).count())
+    parts = training_partitions(read_parquet(spark, cleaned_path).count())
     rows = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
@@ -252,7 +245,6 @@ def train_job(
         spec,
         reg_params,
         min_dfs,
-        require_vocabulary,
         parallelism,
     )
     best = max(results, key=lambda r: r[2])  # first of the grid order among ties
@@ -262,7 +254,7 @@ def train_job(
     )
     write_parquet(grid, os.path.join(run_path, "grid_metrics"))
 
-    features = fit_features(train, spec, best[1], require_vocabulary)
+    features = fit_features(train, spec, best[1])
     lr_model = logistic(best[0]).fit(features.transform(train))
     model = PipelineModel(stages=list(features.stages) + [lr_model])
     model.write().overwrite().save(os.path.join(run_path, "model"))

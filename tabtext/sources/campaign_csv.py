@@ -6,13 +6,10 @@ CSV reader takes one schema for all files, so every file is read with a wide
 all-text schema and no header; the first record of each file is its header,
 and each wanted column is picked from the position its own header gives it.
 
-Records are numbered in file order from the scan position.  A multi-line CSV
-file is read whole by one task, so its records carry increasing
-``monotonically_increasing_id`` values in file order; a window per file
-numbers them and hands every record its file's first record (the header).
-The ids are assigned once, in the scan stage of the same job, and a retried
-scan task reads the same file in the same order, so numbering is stable; a
-file's window is one task, as its read already was.
+A multi-line CSV file is read whole by one task, so its records carry
+consecutive ``monotonically_increasing_id`` values in file order.  One small
+aggregate finds each file's first record and its id; joined back, they give
+every record its header and its number.
 """
 
 from __future__ import annotations
@@ -20,68 +17,85 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabtext.runtime import join_small
 from tabtext.sources.files import MISSING_MARKER
 
-# Widest record read; longer records are cut, as are fields beyond the header.
-MAX_FIELDS = 64
+# Plain and compressed exports, whatever the case of the extension.
+EXPORT_FILES = "*.[cC][sS][vV]*"
 
 
-def _path_tail(root: str) -> str:
+def _fixed_path(root: str) -> str:
+    """The folder part of ``root`` before its first glob pattern, without scheme and host."""
     match = re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?(/.*)$", root)
-    path = match.group(2) if match else os.path.abspath(root)
-    return path.rstrip("/") + "/"
+    path = (match.group(2) if match else os.path.abspath(root)).rstrip("/") + "/"
+    pattern = re.search(r"[*?\[{]", path)
+    return path[: path.rindex("/", 0, pattern.start()) + 1] if pattern else path
 
 
-def _relative_name(file_path, root: str):
-    return F.regexp_extract(file_path, r"\Q" + _path_tail(root) + r"\E(.*)$", 1)
+def _relative_name(file_path: Column, root: str) -> Column:
+    """The decoded file path below ``root``, or the whole path if it lies elsewhere."""
+    path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+    folder = _fixed_path(root)
+    at = F.instr(path, folder)
+    return F.when(at > 0, F.substring(path, at + len(folder), F.length(path))).otherwise(path)
+
+
+def _widest_header(spark: SparkSession, root: str, glob: str) -> int:
+    """Number of fields of the widest first line among the files."""
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
+    starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
+        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("id"), "value"
+    )
+    first = starts.groupBy("path").agg(F.min_by("value", "id").alias("line"))
+    return first.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
 
 
 def read_csv_records(
     spark: SparkSession,
     root: str,
-    glob: str = "*.csv",
+    glob: str = EXPORT_FILES,
     null_value: str = MISSING_MARKER,
-    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Every CSV record under ``root``: ``file_name``, ``record_index``, ``fields``, ``header``.
 
-    ``file_name`` is the path relative to ``root``; ``record_index`` is 0 for
-    the header line and counts records (not physical lines) in file order;
-    ``fields`` holds the record's fields as text, NULL for ``null_value``,
-    unquoted empty fields and padding; ``header`` is the fields of the
-    file's first record.
+    ``file_name`` is the path relative to ``root``, or to its part before the
+    first glob pattern; ``record_index`` is 0 for the header line and counts
+    records (not physical lines, and no blank ones) in file order; ``fields``
+    holds the record's fields as text, NULL for ``null_value``, unquoted empty
+    fields and padding; ``header`` is the fields of the file's first record.
     """
-    schema = ", ".join(f"_c{i} string" for i in range(max_fields))
+    width = _widest_header(spark, root, glob)
     raw = (
-        spark.read.schema(schema)
+        spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
         .option("header", False)
         .option("nullValue", null_value)
         .option("escape", '"')
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
+        .option("maxColumns", max(20480, width))
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", glob)
         .csv(root)
     )
     tagged = raw.select(
-        _relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+        F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_id"),
-        F.array(*[F.col(f"_c{i}") for i in range(max_fields)]).alias("fields"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("_id")
-    return tagged.select(
-        "file_name",
-        (F.row_number().over(in_file) - 1).cast("bigint").alias("record_index"),
+    heads = tagged.groupBy("_path").agg(F.min("_id").alias("_first"), F.min_by("fields", "_id").alias("header"))
+    return join_small(tagged, heads, "_path").select(
+        _relative_name(F.col("_path"), root).alias("file_name"),
+        (F.col("_id") - F.col("_first")).alias("record_index"),
         "fields",
-        F.first("fields").over(in_file).alias("header"),
+        "header",
     )
 
 
 def read_campaign_exports(
-    spark: SparkSession, root: str, columns: list[str], glob: str = "*.csv"
+    spark: SparkSession, root: str, columns: list[str], glob: str = EXPORT_FILES
 ) -> DataFrame:
     """Raw campaign records from a folder of CSV exports, columns matched by header name.
 

@@ -27,8 +27,10 @@ STREAM_CLASS_BALANCE_SQL = (
 
 
 def _source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table as a stream of its Parquet files, one file or a folder of part files."""
     schema = read_table(spark, tables_dir, name).schema
-    return J.read_stream(spark, tables_dir, schema, glob=f"{name}.parquet")
+    # In braces the name is a pattern; a stream takes single files only by pattern.
+    return J.read_stream(spark, os.path.join(tables_dir, f"{{{name}.parquet}}"), schema)
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 
 from tabtext.operators import cleaning as C
@@ -42,6 +43,19 @@ def test_headers_are_matched_by_name_per_file(spark, scratch):
     ]
 
 
+def test_any_folder_and_file_name(spark, scratch):
+    wide = ",".join(f"c{i}" for i in range(80))
+    _write(scratch, "my data/x y+1.csv", f"{wide},b,a\n" + "0," * 80 + "2,1\n")
+    _write(scratch, "my data/UP.CSV", "a,b\n3,4\n")
+    with gzip.open(os.path.join(scratch, "my data", "packed.csv.gz"), "wt") as file:
+        file.write("b,a\n6,5\n7,8\n")
+    want = [("UP.CSV", 1, "3", "4"), ("packed.csv.gz", 1, "5", "6"), ("packed.csv.gz", 2, "8", "7"), ("x y+1.csv", 1, "1", "2")]
+    folder = os.path.join(scratch, "my data")
+    assert sorted(tuple(r) for r in read_campaign_exports(spark, folder, ["a", "b"]).collect()) == want
+    below = [(f"my data/{r[0]}", *r[1:]) for r in want]
+    assert sorted(tuple(r) for r in read_campaign_exports(spark, os.path.join(scratch, "my*"), ["a", "b"]).collect()) == below
+
+
 def test_header_check_matches_sql(spark, sf001):
     assert_same(X.csv_header_check(spark, sf001), sf001, X.CSV_HEADER_CHECK_SQL)
 

@@ -48,20 +48,38 @@ def test_success_model_run(spark, sf001):
     assert summary["test_f1"] > 0.0 and majority > 0
 
 
-def test_saved_model_reloads_to_same_scores(spark, sf001):
+def test_reloaded_model_gives_the_saved_predictions(spark, sf001):
     run = M.model_run(spark, sf001)
-    scores = M.score_campaigns(spark, sf001)
-    assert scores.where("probability < 0 or probability > 1").count() == 0
-    model = PipelineModel.load(os.path.join(run, "model"))
-    test = spark.read.parquet(os.path.join(run, "cleaned")).limit(50)
-    a = positive_probability(model.transform(test)).select("p1").collect()
-    b = positive_probability(PipelineModel.load(os.path.join(run, "model")).transform(test)).select("p1").collect()
-    assert a == b
-
-
-def test_document_quality_needs_a_vocabulary(spark, sf0001):
-    with pytest.raises(Exception):
-        train_document_quality(spark, sf0001, min_dfs=[1e6])
+    saved = M.test_predictions(spark, sf001).select("project_id", "probability", "prediction")
+    scored = score(os.path.join(run, "model"), spark.read.parquet(os.path.join(run, "cleaned")))
+    again = scored.select("project_id", F.round("probability", 9), "prediction")
+    # Repeated exports share a project_id, so rows are compared as a set.
+    assert saved.select("project_id", F.round("probability", 9), "prediction").distinct().subtract(again).count() == 0
+
+
+def test_training_follows_the_data(spark, sf0001, tmp_path):
+    spark.conf.set("tabtext.work.dir", str(tmp_path / "work"))
+    try:
+        raw = spark.read.parquet(os.path.join(sf0001, "campaigns.parquet"))
+        table = str(tmp_path / "campaigns.parquet")
+        raw.write.parquet(table)
+        first = M.train_success_model(spark, str(tmp_path)).first()
+        raw.write.mode("append").parquet(table)
+        second = M.train_success_model(spark, str(tmp_path)).first()
+    finally:
+        spark.conf.unset("tabtext.work.dir")
+    assert second["train_rows"] + second["test_rows"] == 2 * (first["train_rows"] + first["test_rows"])
+
+
+def test_document_quality_leaves_out_rows_without_a_label(spark, tmp_path):
+    docs = [(i, None if i % 7 == 0 else "good words here" if i % 3 else "bad") for i in range(60)]
+    labels = [(i, None if i % 10 == 0 else int(i % 3 > 0)) for i in range(50)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    # With the second value no term qualifies, which is no error.
+    row = train_document_quality(spark, str(tmp_path), min_dfs=[5.0, 1000.0]).first()
+    assert row["train_rows"] + row["test_rows"] == 45
+    assert 0 < row["test_f1"] <= 1
 
 
 def test_logistic_fit_reaches_the_minimum(spark, sf001):

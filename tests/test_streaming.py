@@ -64,3 +64,12 @@ def test_stream_scores_equal_batch_scores(spark, sf001):
     streamed = Counter(tuple(r) for r in R.stream_score_campaigns(spark, sf001).collect())
     batch = Counter(tuple(r) for r in campaign_model.score_campaigns(spark, sf001).collect())
     assert streamed == batch and sum(batch.values()) > 0
+
+
+def test_streams_read_a_table_of_several_part_files(spark, sf0001, tmp_path):
+    for name in ("text_lines", "campaigns"):
+        table = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for stream in (R.stream_word_count, R.stream_clean_campaigns, R.stream_class_balance, R.stream_country_currency_pairs):
+        got, want = stream(spark, str(tmp_path)), stream(spark, sf0001)
+        assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).count() == 0
