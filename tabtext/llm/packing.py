@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabtext.runtime import cut_lineage
 
-KNOWN_WORDS = 800_000  # ids of so many words are remembered in a worker
+KNOWN_WORDS = 500_000  # ids of so many words are remembered in a worker
 ROWS_AT_ONCE = 256
 WORD_END = "\x01"
 # Letters of the Latin script, whose lower case never depends on their neighbours, then ASCII punctuation.
