@@ -5,13 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tabtext.operators import evaluation as E
 from tabtext.plans import campaign_model as M
 from tabtext.plans.document_model import train_document_quality
-from tabtext.plans.success_model import positive_probability
+from tabtext.plans.success_model import score
 
 
 def test_weighted_f1_example(spark):
