@@ -6,7 +6,6 @@ and never need a Python worker.
 """
 
 from tabtext.functions.numbers import (
-    NUMBER_PATTERN,
     days_between,
     epoch_seconds,
     epoch_text,
@@ -25,7 +24,6 @@ from tabtext.functions.text import (
 from tabtext.functions.categories import repair_country, repair_currency
 
 __all__ = [
-    "NUMBER_PATTERN",
     "concat_text",
     "days_between",
     "document_lines",

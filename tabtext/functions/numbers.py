@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Plain decimal notation accepted by the lenient cast: optional sign, digits
-# with an optional fraction, or a bare fraction.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+# Plain decimal notation accepted by the lenient cast, spaces around it
+# allowed: digits with an optional fraction (the group is the whole part), or
+# a bare fraction.
+WHOLE_PATTERN = r"^ *([+-]?\d+)(?:\.\d*)? *\z"
+FRACTION_PATTERN = r"^ *[+-]?\.\d+ *\z"
 
 # Instants representable as years 1 to 9999: 0001-01-01 00:00:00 and
 # 9999-12-31 23:59:59 UTC in epoch seconds.
@@ -27,12 +29,8 @@ _EPOCH_START_SQL = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
 def _integral(col: Column, type_name: str) -> Column:
-    text = F.trim(col)
-    whole = F.regexp_replace(text, r"\.\d*$", "")
-    value = F.when(whole.rlike(r"^[+-]?$"), F.lit(0).cast(type_name)).otherwise(
-        whole.try_cast(type_name)
-    )
-    return F.when(text.rlike(NUMBER_PATTERN), value)
+    whole = F.regexp_extract(col, WHOLE_PATTERN, 1).try_cast(type_name)
+    return F.coalesce(whole, F.when(col.rlike(FRACTION_PATTERN), F.lit(0).cast(type_name)))
 
 
 def lenient_int(col: Column) -> Column:
@@ -45,10 +43,14 @@ def lenient_long(col: Column) -> Column:
     return _integral(col, "bigint")
 
 
+def valid_seconds(seconds: Column) -> Column:
+    """Epoch seconds within years 1 to 9999; others give NULL."""
+    return F.when(seconds.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), seconds)
+
+
 def epoch_seconds(col: Column) -> Column:
     """Epoch seconds held as text, or NULL when not a number or outside years 1-9999."""
-    seconds = lenient_long(col)
-    return F.when(seconds.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND), seconds)
+    return valid_seconds(lenient_long(col))
 
 
 def epoch_text(seconds: Column) -> Column:

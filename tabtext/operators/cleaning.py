@@ -5,14 +5,15 @@ Raw records arrive with every column as text.  The steps, each a
 
 1. ``mark_missing``      the export's ``false`` marker becomes NULL
 2. ``cast_numbers``      ``goal``, ``backers_count``, ``final_status`` to int, leniently
-3. ``derive_dates``      epoch seconds to UTC ``yyyy-MM-dd HH:mm:ss`` text
-4. ``derive_durations``  ``days_campaign`` (UTC dates) and ``hours_prepa`` (3 decimals)
-5. ``repair_fields``     ``country2`` / ``currency2`` from shifted exports
-6. ``derive_text``       lower-cased text columns and their join ``text``
-7. filters               valid durations, positive goal, 0/1 label
-
-``clean_campaigns`` chains them.  All of it is narrow (no shuffle): Catalyst
-fuses the projections and filters into the scan's generated code.
+3. ``parse_epochs``      epoch texts to seconds
+4. ``derive_dates``      epoch seconds to UTC ``yyyy-MM-dd HH:mm:ss`` text
+5. ``derive_durations``  ``days_campaign`` (UTC dates) and ``hours_prepa`` (3 decimals)
+6. ``repair_fields``     ``country2`` / ``currency2`` from shifted exports
+7. ``derive_text``       lower-cased text columns and their join ``text``
+8. filters               valid durations, positive goal, 0/1 label
+
+``clean_campaigns`` chains them.  All of it is narrow (no shuffle), and every
+number is parsed once per row.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from tabtext.functions.categories import repair_country, repair_currency
 from tabtext.functions.numbers import (
     days_between,
-    epoch_seconds,
     epoch_text,
     hours_between,
     lenient_int,
+    lenient_long,
+    valid_seconds,
 )
 from tabtext.functions.text import concat_text, lower_text
+from tabtext.runtime import computed_once
 from tabtext.sources.files import MISSING_MARKER
 
 # Columns of a raw campaign export, in their usual order.
@@ -67,24 +70,26 @@ def mark_missing(df: DataFrame, marker: str = MISSING_MARKER, keep: tuple[str, .
 def cast_numbers(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Lenient integer casts of the number columns, in place."""
     columns = NUMBER_COLUMNS if columns is None else columns
-    return df.withColumns({c: lenient_int(F.col(c)) for c in columns})
+    return computed_once(df, {c: lenient_int(F.col(c)) for c in columns})
 
 
-def _seconds(name: str) -> Column:
-    return epoch_seconds(F.col(name))
+def parse_epochs(df: DataFrame) -> DataFrame:
+    """``deadline``, ``launched_at`` and ``created_at`` as epoch seconds, in place."""
+    parsed = computed_once(df, {c: lenient_long(F.col(c)) for c in EPOCH_COLUMNS})
+    return parsed.withColumns({c: valid_seconds(F.col(c)) for c in EPOCH_COLUMNS})
 
 
 def derive_dates(df: DataFrame) -> DataFrame:
-    """``deadline2``, ``launched_at2``, ``created_at2`` as UTC date-time text."""
-    return df.withColumns({out: epoch_text(_seconds(src)) for src, out in EPOCH_COLUMNS.items()})
+    """``deadline2``, ``launched_at2``, ``created_at2`` as UTC date-time text, from ``parse_epochs`` output."""
+    return df.withColumns({out: epoch_text(F.col(src)) for src, out in EPOCH_COLUMNS.items()})
 
 
 def derive_durations(df: DataFrame) -> DataFrame:
-    """``days_campaign`` (int, UTC calendar days) and ``hours_prepa`` (double, 3 decimals)."""
+    """``days_campaign`` (int, UTC days) and ``hours_prepa`` (double, 3 decimals), from ``parse_epochs`` output."""
     return df.withColumns(
         {
-            "days_campaign": days_between(_seconds("deadline"), _seconds("launched_at")),
-            "hours_prepa": hours_between(_seconds("launched_at"), _seconds("created_at")),
+            "days_campaign": days_between(F.col("deadline"), F.col("launched_at")),
+            "hours_prepa": hours_between(F.col("launched_at"), F.col("created_at")),
         }
     )
 
@@ -132,8 +137,9 @@ def keep_labels(df: DataFrame, label: str = "final_status", labels: tuple[int, .
 
 def typed_campaigns(raw: DataFrame) -> DataFrame:
     """Raw records with missing markers applied and every derived column added, unfiltered."""
-    marked = mark_missing(raw)
-    return derive_text(repair_fields(derive_durations(derive_dates(cast_numbers(marked)))))
+    numbers = [c for c in NUMBER_COLUMNS if c not in DROPPED_COLUMNS]
+    parsed = parse_epochs(cast_numbers(mark_missing(raw), numbers))
+    return derive_text(repair_fields(derive_durations(derive_dates(parsed))))
 
 
 def clean_campaigns(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -5,9 +5,7 @@ These are the quantities the model's MLlib stages compute inside vectors
 ``(row, term or feature, value)`` so they can be inspected, joined and
 checked term by term instead of by vector position.
 
-Scale notes: per-row term counts group token occurrences by a row key and
-term; rows sit together in their partition, so the partial aggregate in each
-map task already yields per-row counts and only those are shuffled.  A
+Scale notes: terms are counted inside each row, without a shuffle.  A
 vocabulary is capped (262,144 terms by default), which bounds the tables
 joined against the exploded terms; they are still broadcast only after
 their size is measured.
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabtext.operators.ranking import global_rank
+from tabtext.operators.tokens import row_token_counts
 from tabtext.runtime import join_small
 
 # Largest vocabulary, as MLlib's CountVectorizer default.
@@ -89,17 +88,10 @@ def vocabulary_sizes(vocabs: DataFrame, min_dfs: list[float]) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
-def term_counts(
-    df: DataFrame, vocab: DataFrame, keep: list[str], row_key: str, tokens_col: str = "tokens"
-) -> DataFrame:
-    """One row per (row, vocabulary term in its list): ``keep`` columns, ``term``, ``count``.
-
-    ``row_key`` must identify rows uniquely (repeated rows count separately).
-    """
-    occurrences = df.select(row_key, *keep, F.explode(F.col(tokens_col)).alias("term"))
-    in_vocab = join_small(occurrences, vocab.select("term"), "term")
-    counts = in_vocab.groupBy(row_key, *keep, "term").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(row_key, *keep, "term", "count")
+def term_counts(df: DataFrame, vocab: DataFrame, keep: list[str], tokens_col: str = "tokens") -> DataFrame:
+    """One row per (row, vocabulary term in its list): ``keep`` columns, ``term``, ``count``."""
+    counts = row_token_counts(df, keep, tokens_col).withColumnRenamed("token", "term")
+    return join_small(counts, vocab.select("term"), "term").select(*keep, "term", "count")
 
 
 def idf_weights(vocab: DataFrame, n_docs: int) -> DataFrame:

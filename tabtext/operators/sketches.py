@@ -2,13 +2,9 @@
 
 * Distinct values: HyperLogLog++ (``approx_count_distinct``), a fixed-size
   register array per task merged in the aggregate.
-* Frequent values: a Misra-Gries summary with ``k`` counters built in every
-  partition and summed across partitions (mergeable summaries).  Each
-  partition's counts of a value fall short by at most ``n_p / (k + 1)``, so
-  summed estimates fall short by at most ``T / (k + 1)`` for ``T`` values in
-  all.  Only ``k`` rows per partition are shuffled, whatever the data size.
-  Counting inside a partition uses Arrow compute on batches (no per-row
-  Python); memory stays at ``k`` counters plus one batch.
+* Frequent values: Spark's frequent-items sketch, a fixed number of counters
+  per task.  Sketches are merged in groups first, so no task reads those of
+  all partitions.
 * Quantiles: Greenwald-Khanna summaries (``percentile_approx``) with a
   chosen rank accuracy; returned values are always values of the column.
 """
@@ -17,12 +13,11 @@ from __future__ import annotations
 
 import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabtext.runtime import cut_lineage
+# Groups in which the sketches of map tasks are merged before the final merge.
+SKETCH_GROUPS = 64
 
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
@@ -30,64 +25,25 @@ def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
     return df.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(f"distinct_{col}s"))
 
 
-def _summaries(col: str, k: int):
-    """Per-partition Misra-Gries summary function for ``mapInArrow``.
-
-    Everything it calls is defined inside it, so it is shipped to the
-    workers by value and needs only pyarrow there, not this package.
-    """
-
-    def reduce(words, counts):
-        # Subtract the (k+1)-th largest count and keep what stays positive.
-        if len(counts) <= k:
-            return words, counts
-        order = pc.array_sort_indices(counts, order="descending")
-        cut = counts.take(order)[k].as_py()
-        left = pc.subtract(counts, pa.scalar(cut, pa.int64()))
-        keep = pc.greater(left, 0)
-        return pc.filter(words, keep), pc.filter(left, keep)
-
-    def merge(words, counts, more_words, more_counts):
-        table = pa.table({"w": pa.concat_arrays([words, more_words]), "c": pa.concat_arrays([counts, more_counts])})
-        summed = table.group_by("w").aggregate([("c", "sum")])
-        return summed.column("w").combine_chunks(), summed.column("c_sum").combine_chunks()
-
-    def summarise(batches):
-        words = pa.array([], pa.string())
-        counts = pa.array([], pa.int64())
-        total = 0
-        for batch in batches:
-            values = batch.column(batch.schema.get_field_index(col))
-            total += len(values)
-            vc = pc.value_counts(values)
-            words, counts = merge(words, counts, vc.field("values").cast(pa.string()), vc.field("counts").cast(pa.int64()))
-            words, counts = reduce(words, counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([words, pa.array([None], pa.string())]), pa.concat_arrays([counts, pa.array([total], pa.int64())])],
-            names=["value", "count"],
-        )
-
-    return summarise
-
-
 def frequent_values(df: DataFrame, col: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Values whose share of all ``col`` values may reach ``support``, with estimated counts.
 
-    With ``e = error / 2`` and ``T`` values in all: every value with count at
-    least ``support * T`` is reported; a reported value has count at least
-    ``(support - e) * T``; every estimate is at most ``e * T`` below the
-    exact count.  ``col`` must be a non-null string column.  The merged
-    summaries (at most ``k`` rows per partition) are saved once, so the
-    partition pass runs once.
+    With ``T`` values in all: every value with count at least ``support * T``
+    is reported; a reported value has count at least ``(support - error) * T``;
+    every estimate is within ``error * T`` of the exact count.  ``col`` must
+    not be null.
     """
     slack = error / 2
-    k = int(math.ceil(1.0 / slack))
-    summaries = df.select(col).mapInArrow(_summaries(col, k), "value string, count bigint")
-    merged = cut_lineage(summaries.groupBy("value").agg(F.sum("count").alias("count")))
-    row = merged.where(F.col("value").isNull()).select("count").first()
-    total = int(row["count"]) if row and row["count"] is not None else 0
-    kept = merged.where(F.col("value").isNotNull() & (F.col("count") >= F.lit((support - slack) * total)))
-    return kept.select(F.col("value").alias(col), F.col("count").cast("bigint"))
+    # An estimate is off by at most 3.5 / slots of all values; a sketch fills three quarters of its slots.
+    items = math.ceil(0.75 * 3.5 / slack)
+    most = math.ceil(1 / (support - error))
+    groups = df.groupBy(F.pmod(F.spark_partition_id(), F.lit(SKETCH_GROUPS)).alias("_group")).agg(
+        F.expr(f"approx_top_k_accumulate(`{col}`, {items})").alias("sketch"), F.count(F.lit(1)).alias("rows")
+    )
+    merged = groups.agg(F.expr(f"approx_top_k_combine(sketch, {items})").alias("sketch"), F.sum("rows").alias("total"))
+    found = merged.where("total > 0").select("total", F.expr(f"inline(approx_top_k_estimate(sketch, {most}))"))
+    kept = found.where(F.col("count") >= (support - slack) * F.col("total"))
+    return kept.select(F.col("item").alias(col), F.col("count").cast("bigint"))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10000) -> DataFrame:

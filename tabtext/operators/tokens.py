@@ -4,13 +4,10 @@ Tokens are lower-cased runs of ASCII letters, digits and underscore (see
 ``tabtext.functions.word_tokens``).  Corpus-wide steps stay distributed:
 
 * corpus and document frequencies come from one aggregate on the token,
-  fed by each row's occurrences and distinct tokens;
+  fed by each row's own token counts;
 * singleton removal never sends a word list to the driver: singletons are
   found by an aggregate that also remembers which row holds each, grouped
-  per row, and joined back on a per-row key.  A token that occurs once lives
-  in exactly one row, so the key only has to route it there; rows sharing a
-  key (identical token lists) can hold no singleton, so key collisions and
-  hot keys never remove a wrong token.
+  per row, and joined back on a key of the row.
 """
 
 from __future__ import annotations
@@ -21,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabtext.functions.stop_words import ENGLISH_STOP_WORDS
 from tabtext.functions.text import word_tokens
+from tabtext.runtime import computed_once, cut_lineage
 
 
 def tokenize(df: DataFrame, text_col: str = "text", out: str = "tokens") -> DataFrame:
@@ -49,21 +47,30 @@ def remove_stop_words(df: DataFrame, tokens_col: str = "tokens", out: str | None
     return removed.withColumn(out or tokens_col, F.col(tmp)).drop(tmp)
 
 
-def token_frequencies(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
-    """Every distinct token with ``occurrences`` (all lists) and ``documents`` (rows holding it).
+def row_token_counts(df: DataFrame, keep: list[str], tokens_col: str = "tokens") -> DataFrame:
+    """One row per distinct token of each list: the ``keep`` columns, ``token`` and its ``count`` there.
 
-    Each row contributes one entry per token occurrence and one per distinct
-    token, in a single generated stream; one aggregate on the token (partial
-    in every map task) sums both, so no table is regrouped by row.
+    Counted inside the row, without a shuffle: in the sorted list a token's
+    count is the length of its run.
     """
-    tokens = F.col(tokens_col)
-    entries = F.concat(
-        F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).alias("o"), F.lit(0).alias("d"))),
-        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("token"), F.lit(0).alias("o"), F.lit(1).alias("d"))),
+    ordered = computed_once(df.select(*keep, tokens_col), {tokens_col: F.sort_array(tokens_col)})
+    tokens, starts = F.col(tokens_col), F.col("_starts")
+    first = F.transform(tokens, lambda t, i: F.when(~F.get(tokens, i - 1).eqNullSafe(t), i))
+    marked = computed_once(ordered, {"_starts": F.array_compact(first)})
+    runs = F.transform(
+        starts,
+        lambda start, i: F.struct(
+            F.get(tokens, start).alias("token"),
+            (F.coalesce(F.get(starts, i + 1), F.size(tokens)) - start).cast("bigint").alias("count"),
+        ),
     )
-    return df.select(F.inline(entries)).groupBy("token").agg(
-        F.sum("o").cast("bigint").alias("occurrences"),
-        F.sum("d").cast("bigint").alias("documents"),
+    return marked.select(*keep, F.inline(runs))
+
+
+def token_frequencies(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Every distinct token with ``occurrences`` (all lists) and ``documents`` (rows holding it)."""
+    return row_token_counts(df, [], tokens_col).groupBy("token").agg(
+        F.sum("count").alias("occurrences"), F.count(F.lit(1)).alias("documents")
     )
 
 
@@ -84,15 +91,20 @@ def remove_tokens_by_row(df: DataFrame, tokens_col: str, removed: DataFrame, key
     return joined.withColumn(tokens_col, kept).drop("_drop")
 
 
-def remove_singletons(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def remove_singletons(df: DataFrame, tokens_col: str = "tokens", row_key: str | None = None) -> DataFrame:
     """Remove corpus singletons from every token list; rows are never dropped.
 
     Lists keep their order and repeats, and a list without a singleton is
-    unchanged.  Nothing but a per-row key and the singleton itself is
-    shuffled, and the whole singleton list never leaves the executors.
+    unchanged.  ``row_key`` names a column that tells rows apart and stays the
+    same when they are read again, such as ``with_row_position`` adds; without
+    one the rows are numbered and saved first.  Equal texts have different
+    keys, so the join by row has no hot key.
     """
     key = "_tokens_key"
-    keyed = df.withColumn(key, F.xxhash64(F.col(tokens_col)))
+    if row_key:
+        keyed = df.withColumn(key, F.col(row_key))
+    else:
+        keyed = cut_lineage(df.withColumn(key, F.monotonically_increasing_id()))
     occ = keyed.select(key, F.explode(F.col(tokens_col)).alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("_n"), F.min(key).alias(key)
     )
@@ -100,6 +112,8 @@ def remove_singletons(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     return remove_tokens_by_row(keyed, tokens_col, per_row, key).drop(key)
 
 
-def remove_stop_words_and_singletons(df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+def remove_stop_words_and_singletons(
+    df: DataFrame, tokens_col: str = "tokens", row_key: str | None = None
+) -> DataFrame:
     """Remove English stop words and corpus singletons (found before stop words go)."""
-    return remove_stop_words(remove_singletons(df, tokens_col), tokens_col)
+    return remove_stop_words(remove_singletons(df, tokens_col, row_key), tokens_col)

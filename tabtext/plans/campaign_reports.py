@@ -186,17 +186,17 @@ def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_reports(raw: DataFrame) -> dict[str, DataFrame]:
     """The cleaning job's profiles of the raw records, as lazy DataFrames."""
-    marked = C.cast_numbers(C.mark_missing(raw))
+    marked = C.mark_missing(raw)
     typed = C.typed_campaigns(raw)
     screened = C.keep_positive_goal(C.keep_valid_durations(typed))
     return {
         "raw_table_shape": P.table_shape(raw),
-        "describe_campaign_numbers": P.describe_numeric(marked, C.NUMBER_COLUMNS),
+        "describe_campaign_numbers": P.describe_numeric(C.cast_numbers(marked), C.NUMBER_COLUMNS),
         "disable_communication_counts": P.value_counts(marked, ["disable_communication"]),
         "currency_counts_where_country_missing": P.value_counts(
             marked.where(F.col("country").isNull()), ["currency"]
         ),
-        "country_currency_pairs": P.value_counts(typed, ["country2", "currency2"]),
+        "country_currency_pairs": P.value_counts(C.repair_fields(marked), ["country2", "currency2"]),
         "class_balance": P.value_counts(screened, ["final_status"]),
     }
 
@@ -238,14 +238,14 @@ def campaign_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def campaign_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC date-time text of the deadline, launch and creation of every raw row."""
-    return C.derive_dates(C.mark_missing(_raw(spark, tables_dir))).select(
+    return C.derive_dates(C.parse_epochs(C.mark_missing(_raw(spark, tables_dir)))).select(
         "project_id", "deadline2", "launched_at2", "created_at2"
     )
 
 
 def campaign_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Campaign days and preparation hours of every raw row, unfiltered."""
-    return C.derive_durations(C.mark_missing(_raw(spark, tables_dir))).select(
+    return C.derive_durations(C.parse_epochs(C.mark_missing(_raw(spark, tables_dir)))).select(
         "project_id", "days_campaign", "hours_prepa"
     )
 

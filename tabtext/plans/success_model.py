@@ -112,7 +112,7 @@ def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float) -> Pipeli
         if isinstance(stage, CountVectorizer):
             source = current
             if spec.remove_singletons and min_df < 2:
-                source = remove_singletons(current, stage.getInputCol())
+                source = remove_singletons(current.select(stage.getInputCol()), stage.getInputCol())
             model = stage.fit(source)
             no_terms = not model.vocabulary
             if no_terms:
@@ -283,11 +283,11 @@ def train_job(
     return read_parquet(spark, os.path.join(run_path, "summary"))
 
 
-def score(model_path: str, rows: DataFrame, id_col: str = "project_id") -> DataFrame:
-    """Score rows with a saved model: ``id_col``, ``probability`` of class 1 and ``prediction``."""
+def score(model_path: str, rows: DataFrame, *id_cols: str) -> DataFrame:
+    """Score rows with a saved model: ``id_cols`` (``project_id``), ``probability`` of class 1 and ``prediction``."""
     model = PipelineModel.load(model_path)
     scored = positive_probability(model.transform(rows))
-    return scored.select(id_col, F.col("p1").alias("probability"), F.col("prediction").cast("double"))
+    return scored.select(*(id_cols or ["project_id"]), F.col("p1").alias("probability"), F.col("prediction").cast("double"))
 
 
 def fit_logistic_coefficients(rows: DataFrame, spec: ModelSpec, min_df: float, reg_param: float) -> DataFrame:

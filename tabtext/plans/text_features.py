@@ -18,7 +18,7 @@ from tabtext.operators import features as FE
 from tabtext.operators import tokens as T
 from tabtext.plans.campaign_reports import CLEAN_CAMPAIGNS_SQL
 from tabtext.runtime import cut_lineage, spread
-from tabtext.sources.files import read_table
+from tabtext.sources.files import read_table, with_row_position
 
 # The tuning grid's minimum document frequencies.
 MIN_DF_GRID = [55.0, 75.0, 85.0, 95.0]
@@ -139,17 +139,18 @@ def cleaned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.tokenize(C.clean_campaigns(spread(read_table(spark, tables_dir, "campaigns"))))
 
 
-ROW_KEY = "row_key"
+def saved_tokens(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``project_id``, ``tokens`` and ``columns`` of the cleaned rows, saved to the checkpoint folder.
 
+    Reports then read the tokens several times without cleaning the raw table again.
+    """
+    return cut_lineage(cleaned_tokens(spark, tables_dir).select("project_id", "tokens", *columns))
 
-def saved_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``cleaned_tokens`` with a unique ``row_key``, saved to the checkpoint folder.
 
-    Saving fixes the key (assigned by position) and lets reports read the
-    tokens several times without cleaning the raw table again.
-    """
-    keyed = cleaned_tokens(spark, tables_dir).withColumn(ROW_KEY, F.monotonically_increasing_id())
-    return cut_lineage(keyed)
+def _positioned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``project_id`` and ``tokens`` of the cleaned rows with their position in the raw table (``row_pos``)."""
+    raw = spread(with_row_position(read_table(spark, tables_dir, "campaigns")))
+    return T.tokenize(C.clean_campaigns(raw, keep=["row_pos"])).select("project_id", "tokens", "row_pos")
 
 
 def tokenize_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,13 +170,13 @@ def singleton_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def remove_singletons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token lists without corpus singletons."""
-    return T.remove_singletons(cleaned_tokens(spark, tables_dir).select("project_id", "tokens"))
+    return T.remove_singletons(_positioned_tokens(spark, tables_dir), row_key="row_pos").drop("row_pos")
 
 
 def remove_stop_and_singletons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token lists without English stop words and corpus singletons."""
-    rows = cleaned_tokens(spark, tables_dir).select("project_id", "tokens")
-    return T.remove_stop_words_and_singletons(rows)
+    rows = _positioned_tokens(spark, tables_dir)
+    return T.remove_stop_words_and_singletons(rows, row_key="row_pos").select("project_id", "tokens")
 
 
 def token_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,13 +206,12 @@ def term_counts(spark: SparkSession, tables_dir: str, min_df: float = DEFAULT_MI
     """Counts of vocabulary terms in every cleaned campaign, long form."""
     tokens = saved_tokens(spark, tables_dir)
     vocab, _ = _vocab_and_n(tokens, min_df)
-    return FE.term_counts(tokens, vocab, ["project_id"], ROW_KEY).drop(ROW_KEY)
+    return FE.term_counts(tokens, vocab, ["project_id"])
 
 
 def idf_weights(spark: SparkSession, tables_dir: str, min_df: float = DEFAULT_MIN_DF) -> DataFrame:
     """IDF of every vocabulary term."""
-    tokens = saved_tokens(spark, tables_dir)
-    vocab, n_docs = _vocab_and_n(tokens, min_df)
+    vocab, n_docs = _vocab_and_n(cleaned_tokens(spark, tables_dir), min_df)
     return FE.idf_weights(vocab, n_docs)
 
 
@@ -219,7 +219,7 @@ def tf_idf(spark: SparkSession, tables_dir: str, min_df: float = DEFAULT_MIN_DF)
     """Unnormalised TF-IDF weights of every cleaned campaign, long form."""
     tokens = saved_tokens(spark, tables_dir)
     vocab, n_docs = _vocab_and_n(tokens, min_df)
-    counts = FE.term_counts(tokens, vocab, ["project_id"], ROW_KEY)
+    counts = FE.term_counts(tokens, vocab, ["project_id"])
     return FE.tf_idf(counts, FE.idf_weights(vocab, n_docs), ["project_id"])
 
 
@@ -231,9 +231,9 @@ def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, tables_dir: str, min_df: float = DEFAULT_MIN_DF) -> DataFrame:
     """The model's feature values of every cleaned campaign by name, long form."""
-    tokens = saved_tokens(spark, tables_dir)
+    tokens = saved_tokens(spark, tables_dir, "country2", "currency2", "days_campaign", "hours_prepa", "goal")
     vocab, n_docs = _vocab_and_n(tokens, min_df)
     keep = ["project_id"]
-    weights = FE.tf_idf(FE.term_counts(tokens, vocab, keep, ROW_KEY), FE.idf_weights(vocab, n_docs), keep)
-    indexes = FE.category_indexes(tokens, ["country2", "currency2"])
+    weights = FE.tf_idf(FE.term_counts(tokens, vocab, keep), FE.idf_weights(vocab, n_docs), keep)
+    indexes = cut_lineage(FE.category_indexes(tokens, ["country2", "currency2"]))
     return FE.assembled_features(tokens, weights, indexes, keep)

@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WORK_DIR_CONF = "tabtext.work.dir"
@@ -66,9 +66,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add or replace ``columns``, each evaluated once per row however often it is used later.
+
+    The optimizer copies the expression of an ordinary column into the filters
+    and columns that use it.  A generator's output is not copied, so heavy
+    parsing runs once and filters on its results stay above it.
+    """
+    order = [*df.columns, *(c for c in columns if c not in df.columns)]
+    kept = [c for c in df.columns if c not in columns]
+    row = F.struct(*[expression.alias(name) for name, expression in columns.items()])
+    return df.select(*kept, F.inline(F.array(row))).select(*order)
+
+
 def estimated_bytes(df: DataFrame, columns: list[str]) -> int:
     """Measured size of the string/number payload of ``columns`` (one small aggregate job)."""
-    parts = [F.coalesce(F.length(F.col(c).cast("string")), F.lit(0)) for c in columns]
+    parts = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in columns]
     total = parts[0]
     for p in parts[1:]:
         total = total + p
@@ -105,14 +118,14 @@ def local_path(path: str) -> str:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin rows over the cluster's cores when the scan yields fewer partitions.
+    """Round-robin rows over the cluster's cores when that at least quadruples the partitions.
 
     A file with a single row group is read by one task, which would then do
-    all the narrow, CPU-heavy work (casts, regexes, tokenising) alone.  Large
-    inputs already scan as many partitions and are returned unchanged, so
-    this adds no shuffle at scale.
+    all the narrow, CPU-heavy work (casts, regexes, tokenising) alone.  A scan
+    that already occupies over a quarter of the cores is returned unchanged:
+    there a shuffle of the whole table costs more than it gains.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if 4 * df.rdd.getNumPartitions() > cores:
         return df
     return df.repartition(cores)
