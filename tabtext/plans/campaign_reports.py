@@ -36,7 +36,8 @@ def _int_sql(x: str) -> str:
     )
 
 
-def _epoch_sql(x: str) -> str:
+def epoch_sql(x: str) -> str:
+    """DuckDB expression for the epoch seconds held as text in ``x``."""
     v = _int_sql(x).replace("{T}", "BIGINT")
     return f"CASE WHEN ({v}) BETWEEN -62135596800 AND 253402300799 THEN ({v}) END"
 
@@ -59,9 +60,9 @@ WITH marked AS (
     {_int_sql('goal').replace('{T}', 'INTEGER')} AS goal_i,
     {_int_sql('backers_count').replace('{T}', 'INTEGER')} AS backers_i,
     {_int_sql('final_status').replace('{T}', 'INTEGER')} AS status_i,
-    {_epoch_sql('deadline')} AS d_s,
-    {_epoch_sql('launched_at')} AS l_s,
-    {_epoch_sql('created_at')} AS c_s
+    {epoch_sql('deadline')} AS d_s,
+    {epoch_sql('launched_at')} AS l_s,
+    {epoch_sql('created_at')} AS c_s
   FROM marked
 ), derived AS (
   SELECT *,

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabtext.operators import evaluation as E
 from tabtext.plans import campaign_model as M
+from tabtext.plans import success_model
 from tabtext.plans.document_model import train_document_quality
 from tabtext.plans.success_model import score
 
@@ -56,7 +57,10 @@ def test_reloaded_model_gives_the_saved_predictions(spark, sf001):
     assert saved.select("project_id", F.round("probability", 9), "prediction").distinct().subtract(again).count() == 0
 
 
-def test_training_follows_the_data(spark, sf0001, tmp_path):
+def test_training_follows_the_data(spark, sf0001, tmp_path, monkeypatch):
+    # The row counts do not depend on the candidates, so one is enough.
+    monkeypatch.setattr(success_model, "REG_PARAMS", [1e-2])
+    monkeypatch.setattr(success_model, "MIN_DFS", [55.0])
     spark.conf.set("tabtext.work.dir", str(tmp_path / "work"))
     try:
         raw = spark.read.parquet(os.path.join(sf0001, "campaigns.parquet"))
