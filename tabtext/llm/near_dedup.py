@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabtext.llm.hot_groups import join_groups
 from tabtext.llm.text_arrays import ASCII_SPACE, Texts, blocks, mix
 from tabtext.runtime import cut_lineage, join_small
 
@@ -98,12 +99,14 @@ def _map_sets(docs: DataFrame, emit: Callable[[list[np.ndarray]], list[pa.Array]
 
 
 def _sketch(sets: list[np.ndarray]) -> list[pa.Array]:
-    full = [s for s in sets if len(s)]
-    signatures = iter(_signatures(full))
+    """Size, name and signature of each set, and the signature's low bytes, which are enough to compare two sets."""
+    signatures = _signatures([s for s in sets if len(s)])
+    wide, brief = iter(signatures), iter(signatures.astype(np.uint8))
     return [
         pa.array([len(s) for s in sets], pa.int64()),
         pa.array([_key(s) if len(s) else None for s in sets], pa.binary()),
-        pa.array([next(signatures).tobytes() if len(s) else None for s in sets], pa.binary()),
+        pa.array([next(wide).tobytes() if len(s) else None for s in sets], pa.binary()),
+        pa.array([next(brief).tobytes() if len(s) else None for s in sets], pa.binary()),
     ]
 
 
@@ -195,8 +198,8 @@ def _small_nodes(classes: DataFrame, trees: int, ratio: float, limit: int, max_d
     level = cut_lineage(_first_children(classes, trees, ratio))
     done = None
     for depth in range(1, max_depth + 1):
-        sizes = level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        shared = cut_lineage(level.join(sizes, "node"))
+        sizes = cut_lineage(level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
+        shared = cut_lineage(join_groups(level, sizes, "node"))
         small = shared.where(F.col("size") <= limit).select("node", "key")
         done = small if done is None else done.union(small)
         large = shared.where(F.col("size") > limit)
@@ -224,7 +227,7 @@ def _clusters(least: float) -> Callable:
             keys, at = np.unique(np.array(keys, object), return_index=True)
             if len(keys) < 2:
                 continue
-            matrix = np.frombuffer(b"".join([signatures[i] for i in at]), np.uint32).reshape(-1, SIGNATURE)
+            matrix = np.frombuffer(b"".join([signatures[i] for i in at]), np.uint8).reshape(-1, SIGNATURE)
             left = np.arange(len(keys))
             while len(left) > 1:
                 group, left, front = [left[0]], left[1:], [left[0]]
@@ -317,13 +320,17 @@ def near_groups(
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     hashed = source.select(F.struct("id", F.xxhash64("text").alias("text_hash")).alias("id"), "text")
     sketches = cut_lineage(
-        _map_sets(hashed, _sketch, "n_shingles bigint, key binary, signature binary").withColumn("row", F.monotonically_increasing_id())
+        _map_sets(hashed, _sketch, "n_shingles bigint, key binary, signature binary, brief binary").withColumn("row", F.monotonically_increasing_id())
+    )
+    first = F.min(F.struct(F.col("id.id").isNull().alias("no_id"), F.col("id.id").alias("id"), "row")).alias("first")
+    classes = cut_lineage(
+        sketches.where("key IS NOT NULL")
+        .groupBy("key")
+        .agg(F.first("signature").alias("signature"), F.first("brief").alias("brief"), F.min("id").alias("id"), first, F.count("*").alias("size"))
     )
-    classes = sketches.where("key IS NOT NULL").groupBy("key").agg(F.first("signature").alias("signature"), F.min("id").alias("id"))
-    classes = cut_lineage(classes)
     nodes = _small_nodes(classes, trees, ratio, node_limit, max_depth)
     candidates = cut_lineage(
-        _by_node(nodes.join(classes.select("key", "signature"), "key").select("node", "key", "signature"), _clusters(ratio - MARGIN), "node bigint, key binary").distinct()
+        _by_node(nodes.join(classes.select("key", "brief"), "key").select("node", "key", "brief"), _clusters(ratio - MARGIN), "node bigint, key binary").distinct()
     )
     # Full sets are built again for the candidates alone.
     wanted = candidates.select("key").distinct().join(classes, "key").select("id.id", "id.text_hash").distinct()
@@ -334,16 +341,22 @@ def near_groups(
         texts, lambda s: [pa.array([_key(x) for x in s], pa.binary()), pa.array([x.tobytes() for x in s], pa.binary())], "key binary, shingles binary"
     ).dropDuplicates(["key"])
     links = _by_node(candidates.join(sets.drop("id"), "key").select("node", "key", "shingles"), _confirmed_links(threshold), "a binary, b binary")
-    roots = connected_components(links)
-    rows = sketches.select("id.id", "id.text_hash", "row", "n_shingles", "key").join(roots, "key", "left")
-    rows = rows.withColumn("root", F.coalesce("root", "key"))
-    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
-    alone = rows.where("root IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "text_hash")
-    linked = rows.where("root IS NOT NULL")
-    grouped = linked.join(linked.groupBy("root").agg(first), "root").select(
+    groups = cut_lineage(_first_of_component(classes.select("key", "first", "size"), connected_components(links)))
+    rows = sketches.select("id.id", "id.text_hash", "row", "n_shingles", "key")
+    empty = rows.where("key IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "text_hash")
+    named = join_groups(rows.where("key IS NOT NULL"), groups, "key").select(
         "id", "n_shingles", F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"), "text_hash"
     )
-    return grouped.union(alone).withColumnRenamed("id", id_col)
+    return named.union(empty).withColumnRenamed("id", id_col)
+
+
+def _first_of_component(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``classes`` (key, first, size) with the first row of the whole component in place of the class's own."""
+    members = roots.union(roots.select(F.col("root").alias("key"), "root").distinct())
+    linked = cut_lineage(classes.select("key", "first").join(members, "key"))
+    components = cut_lineage(linked.groupBy("root").agg(F.min("first").alias("component"), F.count("*").alias("size")))
+    moved = join_groups(linked.select("key", "root"), components, "root").select("key", "component")
+    return classes.join(moved, "key", "left").select("key", F.coalesce("component", "first").alias("first"), "size")
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: int = 80) -> DataFrame:
