@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabtext.llm.hot_groups import join_groups
 from tabtext.runtime import cut_lineage
 
 SPACE_RUN = r"[\x20\x09-\x0D]+"
@@ -96,8 +97,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     suspects = probed.where("suspect").drop("suspect")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
-    groups = suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size"))
-    repeated = suspects.join(groups, "text_sha256").select(
+    groups = cut_lineage(suspects.groupBy("text_sha256").agg(first.alias("first"), F.count("*").alias("group_size")))
+    repeated = join_groups(suspects, groups, "text_sha256", "group_size").select(
         "id", F.col("first.id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )
     return single.unionByName(repeated).withColumnRenamed("id", id_col)
