@@ -45,7 +45,8 @@ def test_success_model_run(spark, sf001):
     counts = {(r["final_status"], r["prediction"]): r["count"] for r in M.confusion_matrix(spark, sf001).collect()}
     assert sum(counts.values()) == summary["test_rows"]
     majority = max(sum(v for (l, _), v in counts.items() if l == c) for c in (0.0, 1.0)) / summary["test_rows"]
-    assert summary["test_f1"] > 0.0 and majority > 0
+    # Always predicting the larger class has F1 2p / (1 + p) on its share p of the rows and 0 on the others.
+    assert summary["test_f1"] > majority * 2 * majority / (1 + majority)
 
 
 def test_reloaded_model_gives_the_saved_predictions(spark, sf001):
