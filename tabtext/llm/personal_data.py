@@ -11,7 +11,8 @@ empty.  Every step is a Spark expression on the row; nothing is shuffled.
 
 The patterns use possessive repeats and start a run of characters only at its
 left end, or where the last match ended.  They find the same spans as the
-plain patterns, but in time proportional to the text.
+plain patterns, but in time proportional to the text.  Account numbers need to
+step back from a word that follows them; their repeats are bounded instead.
 """
 
 from __future__ import annotations
@@ -72,6 +73,36 @@ def passes_mod_97(match: Column) -> Column:
     return F.when(F.length(plain).between(15, 34), rest == 1).otherwise(False)
 
 
+# Characters after the check digits of an account number: the countries with that length.
+ACCOUNT_LENGTHS = {
+    11: "NO",
+    12: "BE",
+    14: "DK|FI|FO|FK|GL|NL|SD",
+    15: "MK|SI",
+    16: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    17: "CH|CR|HR|LI|LV",
+    18: "BG|BH|DE|GB|GE|IE|ME|RS|VA",
+    19: "AE|GI|IL|IQ|OM|SO|TL",
+    20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    21: "LY|PT|ST",
+    22: "IS|TR",
+    23: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    25: "BR|EG|PS|QA|UA",
+    26: "JO|KW|MU|YE",
+    27: "MT|SC",
+    28: "LC",
+    29: "RU",
+}
+
+
+def account_pattern() -> str:
+    """An account number of its country's length, so capitals after it stay out; else of any length."""
+    lengths = [(countries, str(n)) for n, countries in ACCOUNT_LENGTHS.items()]
+    forms = [rf"(?:{country})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{n}}}(?![A-Za-z0-9])" for country, n in [*lengths, ("[A-Z]{2}", "11,30")]]
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join(forms)})"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A detector: ``needs`` is a cheap test that every text with a match passes."""
@@ -96,7 +127,7 @@ KINDS = [
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "\\+[0-9]", phone_length, context=["phone", "call", "tel"]),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        account_pattern(),
         "[A-Z]{2}[0-9]{2}",
         passes_mod_97,
         context=["iban", "account", "bank"],
