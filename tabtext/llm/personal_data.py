@@ -4,7 +4,9 @@
 matches that do not overlap.  A proposed span that its validator rejects is
 dropped, and the text inside it is not searched again.  What stays has the
 kind's own score, raised when one of the kind's context words stands in the
-``CONTEXT_CHARS`` characters before it; spans below ``MIN_SCORE`` are dropped.
+``CONTEXT_CHARS`` characters before or after it; spans below ``MIN_SCORE`` are
+dropped.  Other matches of the kind, and what merely separates them, do not
+count towards these characters, so one word speaks for a whole list.
 
 Positions are code points, from 0, with an exclusive end.  NULL text counts as
 empty.  Every step is a Spark expression on the row; nothing is shuffled.
@@ -180,29 +182,62 @@ def _split(text: Column, kind: Kind) -> Column:
     return F.when(may_match, parts)
 
 
-def _score(kind: Kind, before: Column) -> Column:
-    near = F.lower(F.right(before, F.lit(CONTEXT_CHARS)))
-    bonus = F.when(near.rlike("|".join(kind.context)), CONTEXT_BONUS).otherwise(0.0)
-    return F.lit(kind.score) + bonus
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _confirmed(kind: Kind, before: Column, match: Column) -> Column:
+def _is_prose(gap: Column) -> Column:
+    """Whether a gap between matches is more than a separator."""
+    return gap.rlike(r"\p{L}") | (F.length(gap) > CONTEXT_CHARS)
+
+
+def _near(context: Column, i: Column) -> Column:
+    """The text around match ``i``: the end of the prose before it and the start of the prose after it."""
+    size = F.lit(CONTEXT_CHARS)
+    done = F.get(context["done"], i + 1)
+    first = F.greatest(done - size, F.lit(0))
+    before = F.array_join(F.slice(context["ends"], first + 1, done - first), " ")
+    after = F.array_join(F.slice(context["starts"], done + 1, size), " ")
+    return F.concat_ws(" ", F.right(before, size), F.left(after, size))
+
+
+def _confirmed(kind: Kind, near: Column, match: Column) -> Column:
     """The score of a confirmed match, NULL for a rejected one."""
-    score = _score(kind, before)
+    score = F.lit(kind.score) + F.when(near.rlike("|".join(kind.context)), CONTEXT_BONUS).otherwise(0.0)
     return F.when(kind.valid(match) & (score >= MIN_SCORE), score)
 
 
+def _scores(parts: Column, kind: Kind) -> Column:
+    """For each match in ``parts`` its score, NULL for a rejected one."""
+    size = F.lit(CONTEXT_CHARS)
+    prose = F.filter(parts["gaps"], _is_prose)
+    starts = F.transform(prose, lambda g: F.lower(F.left(g, size)))
+    ends = F.transform(prose, lambda g: F.lower(F.right(g, size)))
+    # Pieces of prose before each gap.
+    done = _bound(F.transform(parts["gaps"], lambda g: _is_prose(g).cast("int")), _running_sums)
+    return _bound(
+        F.struct(starts.alias("starts"), ends.alias("ends"), done.alias("done")),
+        lambda context: F.transform(parts["hits"], lambda hit, i: _confirmed(kind, _near(context, i), hit)),
+    )
+
+
 def _spans(parts: str, kind: Kind, rank: int) -> Column:
     gaps, hits = F.col(parts)["gaps"], F.col(parts)["hits"]
     steps = F.zip_with(F.slice(gaps, F.lit(1), F.size(hits)), hits, lambda g, h: F.length(g) + F.length(h))
     found = F.transform(
-        F.arrays_zip(F.slice(gaps, F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"), _running_sums(steps).alias("base")),
+        F.arrays_zip(
+            F.slice(gaps, F.lit(1), F.size(hits)).alias("gap"),
+            hits.alias("hit"),
+            _running_sums(steps).alias("base"),
+            _scores(F.col(parts), kind).alias("score"),
+        ),
         lambda x: F.struct(
             (x["base"] + F.length(x["gap"])).alias("start"),
             F.lit(rank).alias("rank"),
             F.lit(kind.name).alias("kind"),
             (x["base"] + F.length(x["gap"]) + F.length(x["hit"])).alias("end"),
-            _confirmed(kind, x["gap"], x["hit"]).alias("score"),
+            x["score"].alias("score"),
         ),
     )
     confirmed = F.filter(found, lambda x: x["score"].isNotNull())
@@ -223,13 +258,14 @@ def span_list(spans: Column) -> Column:
 
 
 def _masked(text: Column, kind: Kind) -> Column:
-    gaps, hits = F.split(text, kind.pattern, -1), F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     mask = F.lit(f"<{kind.name.upper()}>")
-    pieces = F.zip_with(
-        gaps, hits, lambda g, h: F.concat(g, F.when(h.isNull(), "").when(_confirmed(kind, g, h).isNotNull(), mask).otherwise(h))
-    )
-    may_match = F.contains(text, F.lit(kind.needs)) if kind.needs == "@" else text.rlike(kind.needs)
-    return F.when(may_match, F.array_join(pieces, "")).otherwise(text)
+
+    def rebuilt(parts: Column) -> Column:
+        shown = F.zip_with(parts["hits"], _scores(parts, kind), lambda h, score: F.when(score.isNotNull(), mask).otherwise(h))
+        pieces = F.zip_with(parts["gaps"], shown, lambda g, h: F.concat(g, F.coalesce(h, F.lit(""))))
+        return F.when(F.size(parts["hits"]) > 0, F.array_join(pieces, ""))
+
+    return F.coalesce(_bound(_split(text, kind), rebuilt), text)
 
 
 def mask_personal_data(docs: DataFrame, text_col: str = "text", kinds: list[Kind] = KINDS) -> DataFrame:
