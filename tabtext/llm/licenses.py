@@ -3,10 +3,11 @@
 ``NOTICES`` are short licence templates, each with a mandatory key phrase.  An
 index lists, for every template word, its templates and positions.  Document
 frequencies of these words over the whole table give their IDF.  In a document
-the ``RARE_WORDS`` template words of highest IDF are looked up; each posting
-proposes a place where its template would start, and places that enough words
-agree on are candidates.  A candidate counts if the key phrase stands where
-the template has it.
+the ``RARE_WORDS`` words of highest IDF of each template are looked up, so
+several licences in one text do not compete; each posting proposes a place
+where its template would start, and places that enough words agree on are
+candidates.  A candidate counts if the key phrase stands where the template
+has it.
 
 ``NAMES`` are licence names.  They are found by the same index, with the rarest
 word as anchor and all words as key phrase, at every place where they stand.
@@ -156,16 +157,23 @@ def find_licenses(
     # Rank of each word: the rarest first, ties by hash.
     rank = np.empty(len(vocabulary), np.int64)
     rank[np.argsort(-idf, kind="stable")] = np.arange(len(vocabulary))
+    template_words = [np.searchsorted(vocabulary, t.words) for t in templates]
+    rarest_first = [w[np.argsort(rank[w])] for w in map(np.unique, template_words)]
 
     def notice_shares(words: Words, text: int, at: np.ndarray, index: np.ndarray, keys: list[np.ndarray]) -> dict[str, float]:
-        rare = np.unique(rank[index])[:RARE_WORDS]
-        looked_up = np.isin(rank[index], rare)
+        present = np.bincount(index, minlength=len(vocabulary)) > 0
+        rare = np.zeros((len(templates), len(vocabulary)), bool)
+        for number, own in enumerate(rarest_first):
+            if len(keys[number]):
+                rare[number, own[present[own]][:RARE_WORDS]] = True
+        looked_up = rare.any(axis=0)[index]
         votes: dict[tuple[int, int], int] = {}
         for place, word in zip(at[looked_up].tolist(), index[looked_up].tolist()):
             for number, offset in postings[word]:
-                votes[number, place - offset] = votes.get((number, place - offset), 0) + 1
+                if rare[number, word]:
+                    votes[number, place - offset] = votes.get((number, place - offset), 0) + 1
         found: dict[str, float] = {}
-        rare_of = [int(np.isin(rank[np.searchsorted(vocabulary, t.words)], rare).sum()) for t in templates]
+        rare_of = [int(rare[number, own].sum()) for number, own in enumerate(template_words)]
         for (number, start), count in votes.items():
             template = templates[number]
             if count < max(2, LEAST_SHARE * rare_of[number]):
