@@ -10,13 +10,17 @@ node chooses one or two places of the minwise signature and sends each document
 to the child named by its minwise token there, so similar documents keep
 meeting.  Nodes that are small enough are compared exhaustively; larger ones
 branch again.  The trees together find a pair at the threshold with a
-probability above 0.999.
+probability above 0.999 within eight levels, and above 0.99 within 32.
 
 Documents with equal sets are one class and are compared once.  In a node,
 signatures first rule out documents without a possible partner; the rest are
 confirmed on their full sets, which skips pairs that are connected already, so
 a large family of copies yields a chain of links and not all its pairs.
-A family that no branching can split is dealt to blocks that share pivots.
+
+A large node that keeps more than ``threshold`` per cent of its parent is a
+family, which branching hardly splits.  It is dealt to blocks that share pivots
+and the document nearest to all others, usually the original.  Members that are
+then still apart from the bulk of their family are compared with all of it.
 
 Rows without an id, or that share one, are documents of their own.
 """
@@ -27,7 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabtext.llm.hot_groups import join_groups
@@ -38,7 +42,7 @@ SHINGLE_WORDS = 5
 SIGNATURE = 96
 TREES = 6
 NODE_LIMIT = 1500  # documents compared exhaustively in one node
-MAX_DEPTH = 8
+MAX_DEPTH = 32  # nodes still large there are treated as families
 PIVOTS = 64
 MARGIN = 0.15  # signature estimates this far below the threshold are still confirmed
 SEED = np.random.default_rng(97)
@@ -136,9 +140,14 @@ def _by_node(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
 
 
 def _branch(node: int | None, depth: int, tree: int, ratio: float) -> list[int]:
-    """The signature places a node chooses: on average 1 / threshold of them."""
+    """The signature places a node chooses: on average 1 / threshold of them.
+
+    Below the root there are more, by a share that shrinks with depth: pairs then
+    survive many levels as well as a few, and rows grow only in step with depth.
+    """
     draw = np.random.default_rng([node or 0, depth, tree])
-    count = int(1 / ratio) + (draw.random() < 1 / ratio - int(1 / ratio))
+    wanted = (1 + 1 / (depth + 1) if depth else 1) / ratio
+    count = int(wanted) + (draw.random() < wanted - int(wanted))
     return draw.choice(SIGNATURE, count, replace=False).tolist()
 
 
@@ -162,41 +171,61 @@ def _first_children(classes: DataFrame, trees: int, ratio: float) -> DataFrame:
 
 
 def _next_children(rows: DataFrame, depth: int, ratio: float) -> DataFrame:
-    """(node, key) one level down, from rows (node, key, signature)."""
+    """(node, key, parent) one level down, from rows (node, key, signature, size); ``parent`` is the parent's size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out_nodes, out_keys = [], []
+            out_nodes, out_keys, parents = [], [], []
             chosen: dict[int, list[int]] = {}
-            for node, key, signature in zip(*[c.to_pylist() for c in batch.columns]):
+            for node, key, signature, size in zip(*[c.to_pylist() for c in batch.columns]):
                 if node not in chosen:
                     chosen[node] = _branch(node & (2**63 - 1), depth, 0, ratio)
                 tokens = np.frombuffer(signature, np.uint32)
                 for place in chosen[node]:
                     out_nodes.append(int(_child(node, place, tokens[place : place + 1])[0]))
                     out_keys.append(key)
-            yield pa.RecordBatch.from_arrays([pa.array(out_nodes, pa.int64()), pa.array(out_keys, pa.binary())], ["node", "key"])
+                    parents.append(size)
+            columns = [pa.array(out_nodes, pa.int64()), pa.array(out_keys, pa.binary()), pa.array(parents, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "key", "parent"])
+
+    return rows.select("node", "key", "signature", "size").mapInArrow(run, "node bigint, key binary, parent bigint")
+
+
+def _usual_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per node, the most frequent byte at every place of its rows' signatures."""
+    for node, (signatures,) in _groups(batches):
+        matrix = np.frombuffer(b"".join(signatures), np.uint8).reshape(-1, SIGNATURE)
+        usual = np.array([np.bincount(column).argmax() for column in matrix.T], np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([node], pa.int64()), pa.array([usual.tobytes()], pa.binary())], ["node", "usual"])
+
 
-    return rows.select("node", "key", "signature").mapInArrow(run, "node bigint, key binary")
+def _agreement(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(node, key, same): the places at which two signatures are equal, from rows (node, key, brief, usual)."""
+    for batch in batches:
+        own, usual = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SIGNATURE) for i in (2, 3))
+        same = pa.array((own == usual).sum(axis=1), pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), same], ["node", "key", "same"])
 
 
-def _pivot_blocks(rows: DataFrame, sizes: DataFrame, limit: int) -> DataFrame:
-    """Deal nodes that stayed large to blocks of ``limit`` documents, each with the node's ``PIVOTS`` pivots."""
-    spread = F.xxhash64("key", "node")
+def _family_blocks(families: DataFrame, classes: DataFrame, limit: int) -> DataFrame:
+    """Deal families (node, key, size) to blocks of ``limit`` documents, each with the family's pivots and its centre."""
     cut = F.lit(float(2**62)) / F.col("size") * (4 * PIVOTS)
-    dealt = join_small(rows, sizes, "node").withColumn("blocks", F.ceil(F.col("size") / limit).cast("int"))
+    rows = families.withColumn("pivot", (F.xxhash64("key", "node").cast("double") + F.lit(float(2**63))) < cut)
+    briefs = classes.select("key", "brief")
+    usual = cut_lineage(_by_node(rows.where("pivot").join(briefs, "key").select("node", "brief"), _usual_signatures, "node bigint, usual binary"))
+    compared = join_small(families.join(briefs, "key"), usual, "node").select("node", "key", "brief", "usual")
+    nearest = compared.mapInArrow(_agreement, "node bigint, key binary, same bigint").groupBy("node").agg(F.max(F.struct("same", "key"))["key"].alias("centre"))
+    dealt = join_small(rows, cut_lineage(nearest), "node", "left").withColumn("blocks", F.ceil(F.col("size") / limit).cast("int"))
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.array(F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-    pivot = (spread.cast("double") + F.lit(float(2**63))) < cut
-    return dealt.withColumn("block", F.explode(F.when(pivot, everywhere).otherwise(own))).select(
-        F.xxhash64("node", "block").alias("node"), "key"
-    )
+    own = F.array(F.pmod(F.xxhash64("key", "node"), F.col("blocks")).cast("int"))
+    shared = F.col("pivot") | F.coalesce(F.col("key") == F.col("centre"), F.lit(False))
+    return dealt.withColumn("block", F.explode(F.when(shared, everywhere).otherwise(own))).select(F.xxhash64("node", "block").alias("node"), "key")
 
 
-def _small_nodes(classes: DataFrame, trees: int, ratio: float, limit: int, max_depth: int) -> DataFrame:
-    """(node, key) of all nodes to compare: two documents or more, and about ``limit`` at most."""
-    level = cut_lineage(_first_children(classes, trees, ratio))
-    done = None
+def _nodes(classes: DataFrame, trees: int, ratio: float, limit: int, max_depth: int) -> tuple[DataFrame, DataFrame | None]:
+    """Nodes of two to ``limit`` documents (node, key), and larger families (node, key, size) if there are any."""
+    level = cut_lineage(_first_children(classes, trees, ratio).withColumn("parent", F.lit(None).cast("long")))
+    done = families = None
     for depth in range(1, max_depth + 1):
         sizes = cut_lineage(level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
         shared = cut_lineage(join_groups(level, sizes, "node"))
@@ -204,11 +233,16 @@ def _small_nodes(classes: DataFrame, trees: int, ratio: float, limit: int, max_d
         done = small if done is None else done.union(small)
         large = shared.where(F.col("size") > limit)
         if large.isEmpty():
-            return done
-        if depth == max_depth:
-            return done.union(_pivot_blocks(large.select("node", "key"), large.select("node", "size").distinct(), limit))
-        level = cut_lineage(_next_children(large.join(classes, "key"), depth, ratio))
-    return done
+            break
+        kept = F.coalesce(F.col("size") > ratio * F.col("parent"), F.lit(False)) | F.lit(depth == max_depth)
+        family = large.where(kept).select("node", "key", "size")
+        if not family.isEmpty():
+            families = family if families is None else families.union(family)
+        large = large.where(~kept)
+        if large.isEmpty():
+            break
+        level = cut_lineage(_next_children(large.join(classes.select("key", "signature"), "key"), depth, ratio))
+    return done, families
 
 
 def _find(parent: list[int], i: int) -> int:
@@ -250,6 +284,60 @@ def _clusters(least: float) -> Callable:
     return run
 
 
+def _similar(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
+    """Whether the Jaccard similarity of two sorted sets reaches ``threshold`` per cent."""
+    if len(a) > len(b):
+        a, b = b, a
+    if 100 * len(a) < threshold * len(b):
+        return False
+    both = int((b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a).sum())
+    return 100 * both >= threshold * (len(a) + len(b) - both)
+
+
+def _centre(sets: list[np.ndarray]) -> int:
+    """The set whose shingles are in the most other sets on average."""
+    _, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    sizes = np.array([len(s) for s in sets])
+    return int((np.add.reduceat(counts[index], np.cumsum(sizes) - sizes) / sizes).argmax())
+
+
+def _rest_links(threshold: int) -> Callable:
+    """Links of the documents apart from the bulk of a family with documents of other components."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (keys, roots, apart, briefs, raw) in _groups(batches):
+            matrix = np.frombuffer(b"".join(briefs), np.uint8).reshape(-1, SIGNATURE)
+            a_side, b_side = [], []
+            for i in np.flatnonzero(apart):
+                own, joined = np.frombuffer(raw[i], np.uint64), {roots[i]}
+                for j in np.flatnonzero((matrix == matrix[i]).mean(axis=1) >= threshold / 100 - MARGIN):
+                    if roots[j] not in joined and _similar(own, np.frombuffer(raw[j], np.uint64), threshold):
+                        joined.add(roots[j])
+                        a_side.append(keys[i])
+                        b_side.append(keys[j])
+            yield pa.RecordBatch.from_arrays([pa.array(a_side, pa.binary()), pa.array(b_side, pa.binary())], ["a", "b"])
+
+    return run
+
+
+def _rest_blocks(families: DataFrame, roots: DataFrame, limit: int) -> DataFrame:
+    """(node, key, root, apart): every document apart from the bulk of its family meets all of the family in some node."""
+    rows = cut_lineage(families.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
+    bulk = rows.groupBy("node", "root").agg(F.count("*").alias("n")).groupBy("node").agg(F.max(F.struct("n", "root")).alias("bulk"), F.sum("n").alias("total"))
+    rest = cut_lineage(bulk.where("total > bulk.n").select("node", F.col("bulk.root").alias("main"), (F.col("total") - F.col("bulk.n")).alias("n_apart")))
+    dealt = join_small(rows, rest, "node").withColumn("apart", F.col("root") != F.col("main"))
+
+    def parts(count: str) -> Column:
+        return F.ceil(F.col(count) / limit).cast("int")
+
+    def own(count: str) -> Column:
+        return F.pmod(F.xxhash64("key", "node"), parts(count)).cast("int")
+
+    every = dealt.withColumn("part", F.explode(F.sequence(F.lit(0), parts("n_apart") - 1))).withColumn("block", own("size")).withColumn("apart", F.lit(False))
+    lone = dealt.where("apart").withColumn("part", own("n_apart")).withColumn("block", F.explode(F.sequence(F.lit(0), parts("size") - 1)))
+    return every.unionByName(lone).select(F.xxhash64("node", "part", "block").alias("node"), "key", "root", "apart")
+
+
 def _confirmed_links(threshold: int) -> Callable:
     """Links between documents of a group, confirmed on full sets; pairs already connected are skipped."""
 
@@ -259,6 +347,14 @@ def _confirmed_links(threshold: int) -> Callable:
             sets = [np.frombuffer(r, np.uint64) for r in raw]
             order = sorted(range(len(keys)), key=lambda i: len(sets[i]))
             parent, apart = list(range(len(keys))), len(keys)
+            # The set of the most widespread shingles may link with all others, which spares their comparison.
+            centre = _centre(sets)
+            for j in order:
+                if j != centre and _similar(sets[centre], sets[j], threshold):
+                    parent[j] = centre
+                    apart -= 1
+                    a_side.append(keys[centre])
+                    b_side.append(keys[j])
             for at, i in enumerate(order):
                 if apart == 1:
                     break
@@ -269,9 +365,7 @@ def _confirmed_links(threshold: int) -> Callable:
                     root_i, root_j = _find(parent, i), _find(parent, j)
                     if root_i == root_j:
                         continue
-                    place = np.searchsorted(sets[j], own)
-                    both = int((sets[j][np.minimum(place, len(sets[j]) - 1)] == own).sum())
-                    if 100 * both >= threshold * (len(own) + len(sets[j]) - both):
+                    if _similar(own, sets[j], threshold):
                         parent[root_j] = root_i
                         apart -= 1
                         a_side.append(keys[i])
@@ -328,19 +422,33 @@ def near_groups(
         .groupBy("key")
         .agg(F.first("signature").alias("signature"), F.first("brief").alias("brief"), F.min("id").alias("id"), first, F.count("*").alias("size"))
     )
-    nodes = _small_nodes(classes, trees, ratio, node_limit, max_depth)
+    nodes, families = _nodes(classes, trees, ratio, node_limit, max_depth)
+    if families is not None:
+        families = cut_lineage(families)
+        nodes = nodes.union(_family_blocks(families, classes, node_limit))
     candidates = cut_lineage(
         _by_node(nodes.join(classes.select("key", "brief"), "key").select("node", "key", "brief"), _clusters(ratio - MARGIN), "node bigint, key binary").distinct()
     )
-    # Full sets are built again for the candidates alone.
-    wanted = candidates.select("key").distinct().join(classes, "key").select("id.id", "id.text_hash").distinct()
-    texts = source.withColumn("text_hash", F.xxhash64("text"))
-    known = wanted.select(F.xxhash64("id", "text_hash").alias("match")).distinct()
-    texts = join_small(texts.withColumn("match", F.xxhash64("id", "text_hash")), known, "match").select("id", "text")
-    sets = _map_sets(
-        texts, lambda s: [pa.array([_key(x) for x in s], pa.binary()), pa.array([x.tobytes() for x in s], pa.binary())], "key binary, shingles binary"
-    ).dropDuplicates(["key"])
-    links = _by_node(candidates.join(sets.drop("id"), "key").select("node", "key", "shingles"), _confirmed_links(threshold), "a binary, b binary")
+
+    def full_sets(keys: DataFrame) -> DataFrame:
+        """(key, shingles) of the given keys alone, built again from their texts."""
+        wanted = keys.select("key").distinct().join(classes, "key").select("id.id", "id.text_hash").distinct()
+        known = wanted.select(F.xxhash64("id", "text_hash").alias("match")).distinct()
+        texts = join_small(source.withColumn("match", F.xxhash64("id", F.xxhash64("text"))), known, "match").select("id", "text")
+        named = _map_sets(
+            texts, lambda s: [pa.array([_key(x) for x in s], pa.binary()), pa.array([x.tobytes() for x in s], pa.binary())], "key binary, shingles binary"
+        )
+        return named.dropDuplicates(["key"]).drop("id")
+
+    compared = candidates.join(full_sets(candidates), "key").select("node", "key", "shingles")
+    links = _by_node(compared, _confirmed_links(threshold), "a binary, b binary")
+    if families is not None:
+        links = cut_lineage(links)
+        rest = cut_lineage(_rest_blocks(families, connected_components(links), node_limit))
+        if not rest.isEmpty():
+            whole = rest.join(classes.select("key", "brief"), "key").join(full_sets(rest), "key")
+            more = _by_node(whole.select("node", "key", "root", "apart", "brief", "shingles"), _rest_links(threshold), "a binary, b binary")
+            links = links.union(more)
     groups = cut_lineage(_first_of_component(classes.select("key", "first", "size"), connected_components(links)))
     rows = sketches.select("id.id", "id.text_hash", "row", "n_shingles", "key")
     empty = rows.where("key IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "text_hash")
