@@ -13,7 +13,7 @@ their size is measured.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabtext.operators.ranking import global_rank
@@ -113,7 +113,7 @@ def category_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
     missing values share the extra index equal to the number of present
     values, as do values unseen when the codes are applied elsewhere.  The
     counts of all columns come from one aggregate; only the per-value counts
-    (one row per distinct category) are ranked.
+    (one row per distinct category) are ranked, by one distributed sort.
     """
     pairs = F.explode(
         F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in columns])
@@ -124,12 +124,12 @@ def category_indexes(df: DataFrame, columns: list[str]) -> DataFrame:
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    order = Window.partitionBy("column").orderBy(F.col("value").isNull(), F.desc("rows"), F.asc("value"))
-    ranked = counts.withColumn("_rank", F.row_number().over(order)).withColumn(
-        "_present", F.count("value").over(Window.partitionBy("column"))
-    )
-    idx = F.when(F.col("value").isNull(), F.col("_present")).otherwise(F.col("_rank") - 1)
-    return ranked.select("column", "value", "rows", idx.cast("double").alias("idx"))
+    # A column's missing value comes last, so its place is the number of present values.
+    order = [F.asc("column"), F.col("value").isNull(), F.desc("rows"), F.asc("value")]
+    ranked = global_rank(counts, order, "_rank")
+    first = ranked.groupBy("column").agg(F.min("_rank").alias("_first"))
+    idx = F.col("_rank") - F.col("_first")
+    return ranked.join(F.broadcast(first), "column").select("column", "value", "rows", idx.cast("double").alias("idx"))
 
 
 def apply_indexes(df: DataFrame, indexes: DataFrame, columns: dict[str, str]) -> DataFrame:

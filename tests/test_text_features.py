@@ -106,3 +106,13 @@ def test_vocabularies_cap_each_min_df(spark):
     assert got == {1.0: {"a", "b"}, 2.0: {"a", "b"}}
     sizes = {r["min_df"]: r["terms"] for r in FE.vocabulary_sizes(vocabs, [1.0, 2.0, 9.0]).collect()}
     assert sizes == {1.0: 2, 2.0: 2, 9.0: 0}
+
+
+def test_category_indexes_rank_without_one_task_per_column(spark):
+    from tabtext.operators.features import category_indexes
+
+    rows = [("b", None), ("b", None), ("a", None), ("c", None), (None, None)]
+    indexes = category_indexes(spark.createDataFrame(rows, "x string, y string"), ["x", "y"])
+    found = {(r["column"], r["value"]): r["idx"] for r in indexes.collect()}
+    assert found == {("x", "b"): 0, ("x", "a"): 1, ("x", "c"): 2, ("x", None): 3, ("y", None): 0}
+    assert "row_number" not in indexes._jdf.queryExecution().toString()
