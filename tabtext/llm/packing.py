@@ -31,7 +31,7 @@ WORD_END = "\x01"
 PLAIN_WORD = re.compile(r"([A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0132-\u017F]+)([!-/:-@\[-`{-~]*)")
 
 
-def _byte_symbols() -> dict[str, int]:
+def byte_symbols() -> dict[str, int]:
     """The printable character that byte-level vocabularies use for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -59,7 +59,7 @@ class WordEncoder:
         """A tiktoken encoding over the merges, with ``WORD_END`` for the end of a word; its ids are ranks."""
         import tiktoken
 
-        suffix, vocabulary, symbols = model["end_of_word_suffix"], model["vocab"], _byte_symbols()
+        suffix, vocabulary, symbols = model["end_of_word_suffix"], model["vocab"], byte_symbols()
 
         def raw(token: str) -> bytes:
             ends = token.endswith(suffix)

@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.llm import (
+    byte_pairs,
     exact_dedup,
     language_id,
     language_model,
     licenses,
+    merkle,
     near_dedup,
     packing,
     personal_data,
     pieces,
     quality_model,
     quality_rules,
+    whitening,
 )
 from tabtext.sources.files import read_table
 
@@ -127,3 +130,50 @@ def document_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram and mixing-model log10 probability per document, learned from four fifths of the documents."""
     scored = language_model.score_texts(read_table(spark, tables_dir, "documents"), _fold("doc_id", 5) != 1)
     return scored.select("doc_id", (_fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of byte-level BPE ids per document, with digests of the ids and of the text decoded from them."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        tokenizer = file.read()
+    encoded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
+    decoded = byte_pairs.decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), tokenizer)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Proof that each document belongs to the manifest of the table.
+
+    The records of a seventh of the documents are checked with a wrong
+    ``n_chars``, so their proof must fail.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    altered = F.col("n_chars") + (_fold("doc_id", 7) == 0).cast("int")
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle.record_hash(*map(F.col, ["doc_id", "source", "lang", "n_chars", "text"])).alias("leaf"),
+        merkle.record_hash(F.col("doc_id"), F.col("source"), F.col("lang"), altered, F.col("text")).alias("checked"),
+    )
+    proven = merkle.prove_records(leaves).withColumn("folded_root", merkle.fold_proof(F.col("checked"), F.col("proof")))
+    digest = F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256")
+    return proven.select("doc_id", "leaf", "subroot", "root", digest, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the four leading components, scaled to unit variance."""
+    vectors = whitening.whole_vectors(read_table(spark, tables_dir, "embeddings"))
+    model, fitted = whitening.fit_whitening(vectors, count=4)
+    error = whitening.identity_error(fitted, model)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    rows = whitening.whiten(vectors, model).select("id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
