@@ -29,7 +29,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tabtext.llm.packing import byte_symbols
 from tabtext.llm.text_arrays import Texts, map_texts
 
-KNOWN_BYTES = 32 << 20  # words of so many bytes are remembered in a worker
+KNOWN_BYTES = 64 << 20  # remembered in a worker: words with their ids
+WORD_BYTES = 150  # held for a word beside its text
 SPACE = 4  # class of white space; 1 to 3 are letters, numbers and others
 NEVER = np.iinfo(np.int64).max
 
@@ -167,7 +168,7 @@ class BytePairCoder:
                 self.known.clear()
                 self.held, missing = 0, set(words)
             new = list(missing)
-            self.held += sum(map(len, new))
+            self.held += sum(map(len, new)) + WORD_BYTES * len(new)
             self.known.update(zip(new, self.merge(new)))
             self.known.update(self.special)
         found = [self.known[w] for w in words]
