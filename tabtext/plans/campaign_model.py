@@ -52,7 +52,7 @@ def model_run(spark: SparkSession, tables_dir: str, stop_words: bool = False, re
     if retrain or key not in _runs:
         run = work_dir(spark, f"success-model-{variant}")
         cleaned = os.path.join(run, "cleaned")
-        clean_job(spread(read_table(spark, tables_dir, "campaigns")), cleaned)
+        clean_job(spread(with_row_position(read_table(spark, tables_dir, "campaigns"))), cleaned, keep=["row_pos"])
         train_job(cleaned, run, spark, ModelSpec(stop_words=stop_words, remove_singletons=not stop_words))
         _runs[key] = run
     return _runs[key]
@@ -80,7 +80,7 @@ def grid_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out test rows scored by the tuned model."""
-    return read_parquet(spark, os.path.join(model_run(spark, tables_dir), "test_predictions"))
+    return read_parquet(spark, os.path.join(model_run(spark, tables_dir), "test_predictions")).drop("row_pos")
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def fit_logistic(spark: SparkSession, tables_dir: str, min_df: float = 55.0, reg
 
 
 def split_train_test(spark: SparkSession, tables_dir: str, seed: int = TEST_SEED) -> DataFrame:
-    """Every cleaned campaign with its seeded 90/10 ``split``."""
+    """Every cleaned campaign with its seeded 90/10 ``split``, the one that training uses."""
     raw = spread(with_row_position(read_table(spark, tables_dir, "campaigns")))
     clean = C.clean_campaigns(raw, keep=["row_pos"])
     return clean.select("project_id", E.split_column(F.col("row_pos"), seed, 0.1).alias("split"))

@@ -202,9 +202,14 @@ def profile_reports(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def clean_job(raw: DataFrame, output_path: str, reports_path: str | None = None) -> dict[str, DataFrame]:
+def clean_job(
+    raw: DataFrame, output_path: str, reports_path: str | None = None, keep: list[str] | None = None
+) -> dict[str, DataFrame]:
     """Profile raw campaign records, clean them, and write the training table as Parquet.
 
+    ``keep`` names further columns for the training table, such as ``row_pos``,
+    by which training splits its rows.
+
     ``output_path`` is replaced.  When ``reports_path`` is given each
     profile is written there as a small Parquet table named after it.
     Returns the profiles (reloaded when written) and the cleaned table
@@ -213,7 +218,7 @@ def clean_job(raw: DataFrame, output_path: str, reports_path: str | None = None)
     """
     spark = raw.sparkSession
     reports = profile_reports(raw)
-    outputs = {"clean_campaigns": (C.clean_campaigns(raw), output_path)}
+    outputs = {"clean_campaigns": (C.clean_campaigns(raw, keep), output_path)}
     if reports_path:
         outputs.update({name: (df, os.path.join(reports_path, name)) for name, df in reports.items()})
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:

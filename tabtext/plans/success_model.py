@@ -1,18 +1,23 @@
 """Training, tuning, saving and scoring the campaign success classifier.
 
 The model is an MLlib ``PipelineModel`` of built-in stages only: a SQL
-tokenizer, optional stop-word removal, CountVectorizer, IDF, StringIndexer,
-VectorAssembler and LogisticRegression.  It is saved and loaded with MLlib's
-own writers, so batch and streaming scoring use the very same stages.
+tokenizer, optional stop-word removal, term counts, their IDF weights, category
+indexes, VectorAssembler and LogisticRegression.  It is saved and loaded with
+MLlib's own writers, so batch and streaming scoring use the very same stages.
+
+The driver holds the vocabulary, the category values and the coefficients.
+``ModelSpec`` states how many it may hold; training stops with a message rather
+than leave out a term that qualifies.
 
 Tuning fits 16 candidates (4 ``reg_param`` x 4 ``min_df``) on 70% of the
 training rows and scores weighted F1 on the other 30%, then refits the best
-on all training rows.  Features depend only on ``min_df``, so they are
-fitted once per ``min_df``, persisted, and shared by the four regression
+on all training rows.  One pass over the rows counts the terms for every
+``min_df``; the features of each are persisted and shared by four regression
 fits, which run concurrently as separate Spark jobs.
 
-Splits are seeded hashes of the cleaned table's Parquet row position, so
-they are reproducible and do not move when data is recomputed.
+Splits are seeded hashes of the column ``row_pos``, the raw record's position,
+so training again on the same raw files tests the same rows.  A table without
+that column is split by its own row positions.
 
 A run writes its model and reports under one folder: ``model``,
 ``summary``, ``grid_metrics`` and ``test_predictions``.
@@ -20,6 +25,7 @@ A run writes its model and reports under one folder: ``model``,
 
 from __future__ import annotations
 
+import math
 import os
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -28,19 +34,20 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
+    CountVectorizerModel,
+    ElementwiseProduct,
     SQLTransformer,
-    StringIndexer,
+    StringIndexerModel,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabtext.functions.text import TOKENS_SQL
 from tabtext.operators import evaluation as E
-from tabtext.operators.tokens import remove_singletons, stop_words_remover
+from tabtext.operators.tokens import stop_words_remover, token_frequencies
 from tabtext.sources.files import read_parquet, with_row_position, write_parquet
 
 REG_PARAMS = [1e-8, 1e-6, 1e-4, 1e-2]
@@ -56,13 +63,9 @@ ROWS_PER_PARTITION = 20000
 NUMERIC_COLUMNS = ["days_campaign", "hours_prepa", "goal"]
 
 
-# No cap on the vocabulary: every term in at least min_df rows enters it.
-ALL_TERMS = 2**31 - 1
-
-
 @dataclass
 class ModelSpec:
-    """What the classifier reads: its text, label, numeric and category columns."""
+    """What the classifier reads, and how many terms and category values the driver may hold."""
 
     text_col: str = "text"
     label_col: str = "final_status"
@@ -71,71 +74,72 @@ class ModelSpec:
     category_cols: list[str] = field(default_factory=lambda: list(CATEGORY_COLUMNS))
     stop_words: bool = False
     remove_singletons: bool = True
+    max_terms: int = 1 << 18
+    max_categories: int = 1 << 16
+
+
+def _indexed(column: str) -> str:
+    return f"{column.removesuffix('2')}_indexed"
+
 
+def _collect_bounded(rows: DataFrame, limit: int, message: str) -> list:
+    found = rows.limit(limit + 1).collect()
+    if len(found) > limit:
+        raise ValueError(message)
+    return found
 
-def feature_stages(spec: ModelSpec, min_df: float):
-    """Unfitted feature stages, in order, and the name of the final feature column."""
+
+def _category_values(df: DataFrame, spec: ModelSpec) -> list[list[str]]:
+    """The values of each category column by falling frequency, ties by value."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).cast("string").alias("value")) for i, c in enumerate(spec.category_cols)])
+    counts = df.select(F.inline(pairs)).where("value IS NOT NULL").groupBy("place", "value").count()
+    message = f"more than {spec.max_categories} values in {', '.join(spec.category_cols)}; group them or raise max_categories"
+    found = sorted(_collect_bounded(counts, spec.max_categories, message), key=lambda r: (-r["count"], r["value"]))
+    return [[r["value"] for r in found if r["place"] == i] for i in range(len(spec.category_cols))]
+
+
+def fit_grid_features(df: DataFrame, spec: ModelSpec, min_dfs: list[float]) -> dict[float, PipelineModel]:
+    """Fitted feature stages for every ``min_df``, from one count of the terms.
+
+    ``min_df`` is a number of rows, or below 1 a share of them.  Corpus
+    singletons never enter a vocabulary when ``remove_singletons`` is set.  If
+    no term qualifies, the text's features are one constant zero, so the other
+    features and the intercept carry the model.
+    """
+    n = df.count()
+    least = {m: m if m >= 1 else m * n for m in min_dfs}
     stages = [SQLTransformer(statement=f"SELECT *, {TOKENS_SQL.format(col=spec.text_col)} AS tokens FROM __THIS__")]
-    tokens = "tokens"
     if spec.stop_words:
         stages.append(stop_words_remover("tokens", "tokens_kept"))
-        tokens = "tokens_kept"
-    stages.append(CountVectorizer(inputCol=tokens, outputCol="tf", minDF=min_df, vocabSize=ALL_TERMS))
-    stages.append(IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0))
-    inputs = ["tfidf"] + list(spec.numeric_cols)
+    tokens = "tokens_kept" if spec.stop_words else "tokens"
+    terms = token_frequencies(PipelineModel(stages=stages).transform(df.select(spec.text_col)), tokens)
+    terms = terms.where((F.col("documents") >= min(least.values())) & (F.col("occurrences") > int(spec.remove_singletons)))
+    message = f"more than {spec.max_terms} terms are in at least {min(min_dfs):g} rows; raise min_df (below 1 it is a share of the rows) or max_terms"
+    found = sorted(_collect_bounded(terms, spec.max_terms, message), key=lambda r: (-r["documents"], r["token"]))
+
+    last, inputs = [], ["tfidf", *spec.numeric_cols]
     if spec.category_cols:
-        indexed = [f"{c[:-1] if c.endswith('2') else c}_indexed" for c in spec.category_cols]
-        stages.append(
-            StringIndexer(
-                inputCols=spec.category_cols,
-                outputCols=indexed,
-                handleInvalid="keep",
-                stringOrderType="frequencyDesc",
-            )
-        )
-        inputs += indexed
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error"))
-    return stages
-
-
-def _fit_stages(stages, df: DataFrame, spec: ModelSpec, min_df: float) -> PipelineModel:
-    """Fit feature stages in order.
-
-    The vocabulary ignores corpus singletons when they could enter it.  If no
-    term qualifies, the text's features are one constant zero, so the other
-    features and the intercept carry the model.
-    """
-    fitted = []
-    current = df
-    no_terms = False
-    for stage in stages:
-        if isinstance(stage, CountVectorizer):
-            source = current
-            if spec.remove_singletons and min_df < 2:
-                source = remove_singletons(current.select(stage.getInputCol()), stage.getInputCol())
-            model = stage.fit(source)
-            no_terms = not model.vocabulary
-            if no_terms:
-                model = SQLTransformer(statement="SELECT *, 0.0D AS tfidf FROM __THIS__")
-        elif isinstance(stage, IDF) and no_terms:
-            continue
-        elif hasattr(stage, "fit"):
-            model = stage.fit(current)
-        else:
-            model = stage
-        fitted.append(model)
-        current = model.transform(current)
-    return PipelineModel(stages=fitted)
+        names = [_indexed(c) for c in spec.category_cols]
+        last.append(StringIndexerModel.from_arrays_of_labels(_category_values(df, spec), spec.category_cols, names, handleInvalid="keep"))
+        inputs += names
+    last.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error"))
 
+    def text_features(enough: float) -> list:
+        kept = [r for r in found if r["documents"] >= enough]
+        if not kept:
+            return [SQLTransformer(statement="SELECT *, 0.0D AS tfidf FROM __THIS__")]
+        weights = Vectors.dense([math.log((n + 1) / (r["documents"] + 1)) for r in kept])
+        return [
+            CountVectorizerModel.from_vocabulary([r["token"] for r in kept], inputCol=tokens, outputCol="tf"),
+            ElementwiseProduct(scalingVec=weights, inputCol="tf", outputCol="tfidf"),
+        ]
 
-def fit_features(df: DataFrame, spec: ModelSpec, min_df: float) -> PipelineModel:
-    """Fitted feature stages for ``min_df``.
+    return {m: PipelineModel(stages=[*stages, *text_features(enough), *last]) for m, enough in least.items()}
 
-    Removing corpus singletons only changes a vocabulary whose ``min_df``
-    admits terms of one document, so the removal runs only then; for the
-    grid's values the fitted stages are the same either way.
-    """
-    return _fit_stages(feature_stages(spec, min_df), df, spec, min_df)
+
+def fit_features(df: DataFrame, spec: ModelSpec, min_df: float) -> PipelineModel:
+    """Fitted feature stages for one ``min_df``."""
+    return fit_grid_features(df, spec, [min_df])[min_df]
 
 
 def logistic(reg_param: float, threshold: float = THRESHOLD) -> LogisticRegression:
@@ -166,20 +170,14 @@ def positive_probability(df: DataFrame) -> DataFrame:
 def _tune(fit_rows: DataFrame, valid_rows: DataFrame, spec: ModelSpec, reg_params, min_dfs, parallelism):
     """Validation F1 of every (reg_param, min_df) candidate.
 
-    Features are fitted once per ``min_df`` (concurrently) and persisted;
-    then every regression fit runs as its own concurrent Spark job, so the
-    scheduler keeps all cores busy even when one fit's data has few
-    partitions.
+    The features of each ``min_df`` are persisted; then every regression fit
+    runs as its own concurrent Spark job, so the scheduler keeps all cores busy
+    even when one fit's data has few partitions.
     """
-
-    def features_for(min_df):
-        features = fit_features(fit_rows, spec, min_df)
-        fit_set = features.transform(fit_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        valid_set = features.transform(valid_rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK)
-        return min_df, fit_set, valid_set
-
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(min_dfs)))) as pool:
-        sets = list(pool.map(features_for, min_dfs))
+    sets = []
+    for min_df, features in fit_grid_features(fit_rows, spec, min_dfs).items():
+        both = [features.transform(rows).select("features", "label").persist(StorageLevel.MEMORY_AND_DISK) for rows in (fit_rows, valid_rows)]
+        sets.append((min_df, *both))
 
     def one(task):
         reg_param, (min_df, fit_set, valid_set) = task
@@ -230,11 +228,12 @@ def train_job(
     spec = spec or ModelSpec()
     reg_params = reg_params or REG_PARAMS
     min_dfs = min_dfs or MIN_DFS
-    rows = with_label(with_row_position(read_parquet(spark, cleaned_path)), spec)
+    table = read_parquet(spark, cleaned_path)
+    rows = with_label(table if "row_pos" in table.columns else with_row_position(table), spec)
     rows = rows.withColumn("split", E.split_column(F.col("row_pos"), test_seed, 0.1))
     rows = rows.withColumn("fold", E.split_column(F.col("row_pos"), validation_seed, 0.3, ("fit", "validation")))
     parallelism = parallelism or 2 * spark.sparkContext.defaultParallelism
-    parts = training_partitions(read_parquet(spark, cleaned_path).count())
+    parts = training_partitions(table.count())
     rows = rows.repartition(parts).persist(StorageLevel.MEMORY_AND_DISK)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
@@ -265,6 +264,7 @@ def train_job(
         F.col("label").alias(spec.label_col),
         F.col("p1").alias("probability"),
         F.col("prediction").cast("double"),
+        "row_pos",
     )
     write_parquet(predictions, os.path.join(run_path, "test_predictions"))
     saved = read_parquet(spark, os.path.join(run_path, "test_predictions"))
@@ -295,16 +295,14 @@ def fit_logistic_coefficients(rows: DataFrame, spec: ModelSpec, min_df: float, r
 
     Feature names are the vocabulary terms followed by ``#`` and the numeric
     and category column names, in the order of the assembled vector.  The
-    coefficients are a model parameter (bounded by the vocabulary cap), so
-    building this small table on the driver is safe.
+    driver holds one coefficient for each, at most ``max_terms`` and a few.
     """
     spark = rows.sparkSession
     labelled = with_label(rows, spec)
     features = fit_features(labelled, spec, min_df)
     model = logistic(reg_param).fit(features.transform(labelled))
     vocab = next((s.vocabulary for s in features.stages if hasattr(s, "vocabulary")), [])
-    indexed = [f"{c[:-1] if c.endswith('2') else c}_indexed" for c in spec.category_cols]
-    names = list(vocab) + [f"#{c}" for c in list(spec.numeric_cols) + indexed]
+    names = list(vocab) + [f"#{c}" for c in [*spec.numeric_cols, *map(_indexed, spec.category_cols)]]
     coefs = model.coefficients.toArray().tolist()
     data = list(zip(names, coefs)) + [("(intercept)", float(model.intercept))]
     return spark.createDataFrame(data, "feature string, coefficient double")

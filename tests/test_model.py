@@ -58,6 +58,28 @@ def test_reloaded_model_gives_the_saved_predictions(spark, sf001):
     assert saved.select("project_id", F.round("probability", 9), "prediction").distinct().subtract(again).count() == 0
 
 
+def test_training_tests_the_rows_of_the_split(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(success_model, "REG_PARAMS", [1e-2])
+    monkeypatch.setattr(success_model, "MIN_DFS", [0.05])
+    runs = [M.model_run(spark, sf0001, stop_words=stop, retrain=True) for stop in (True, True, False)]
+    tested = [sorted(tuple(r) for r in spark.read.parquet(os.path.join(run, "test_predictions")).select("row_pos", "project_id").collect()) for run in runs]
+    assert tested[0] == tested[1] == tested[2]
+    split = M.split_train_test(spark, sf0001).where("split = 'test'").collect()
+    assert sorted(r["project_id"] for r in split) == sorted(project for _, project in tested[0])
+
+
+def test_training_stops_when_the_driver_would_hold_too_much(spark):
+    # Made-up campaign rows with four terms and three countries.
+    rows = [(f"a b w{i % 2}", 1.0, 1.0, 10, "US GB FR".split()[i % 3], "USD", 1.0) for i in range(12)]
+    df = spark.createDataFrame(rows, "text string, days_campaign double, hours_prepa double, goal int, country2 string, currency2 string, label double")
+    features = success_model.fit_features(df, success_model.ModelSpec(max_terms=4, max_categories=4), 0.5)
+    assert sorted(next(s.vocabulary for s in features.stages if hasattr(s, "vocabulary"))) == ["a", "b", "w0", "w1"]
+    with pytest.raises(ValueError, match="more than 3 terms"):
+        success_model.fit_features(df, success_model.ModelSpec(max_terms=3), 0.5)
+    with pytest.raises(ValueError, match="more than 3 values"):
+        success_model.fit_features(df, success_model.ModelSpec(max_categories=3), 0.5)
+
+
 def test_training_follows_the_data(spark, sf0001, tmp_path, monkeypatch):
     # The row counts do not depend on the candidates, so one is enough.
     monkeypatch.setattr(success_model, "REG_PARAMS", [1e-2])
