@@ -9,7 +9,7 @@ from tabtext.operators.csv_exports import header_check, repaired_quote_lines
 from tabtext.plans.campaign_reports import clean_job
 from tabtext.runtime import work_dir
 from tabtext.sources.campaign_csv import EXPORT_FILES, read_campaign_exports
-from tabtext.sources.files import read_parquet, read_table, write_csv, write_parquet
+from tabtext.sources.files import read_table, write_csv
 
 CSV_HEADER_CHECK_SQL = """
 WITH f AS (
@@ -35,9 +35,9 @@ FROM campaign_csv_lines
 """
 
 
-def parse_exports(spark: SparkSession, root: str, glob: str = EXPORT_FILES) -> DataFrame:
+def parse_exports(spark: SparkSession, root: str, glob: str = EXPORT_FILES, staging_path: str | None = None) -> DataFrame:
     """Raw campaign records (``file_name``, ``record_no`` and the 14 raw columns) from a CSV folder."""
-    return read_campaign_exports(spark, root, C.RAW_COLUMNS, glob)
+    return read_campaign_exports(spark, root, C.RAW_COLUMNS, glob, staging_path)
 
 
 def clean_exports_job(
@@ -45,13 +45,12 @@ def clean_exports_job(
 ) -> DataFrame:
     """Read a folder of CSV exports and write the cleaned training table as Parquet.
 
-    The parsed records are staged as Parquet first: a multi-line CSV can only
-    be read whole, file by file, so the profiles and the cleaning read the
-    columnar copy instead of parsing the text again for every action.
+    The text is parsed once, to ``staging_path``: a multi-line CSV can only be
+    read whole, file by file, so the profiles and the cleaning read that
+    columnar copy.
     """
-    records = parse_exports(spark, root)
-    staged = read_parquet(spark, write_parquet(records, staging_path)).select(*C.RAW_COLUMNS)
-    return clean_job(staged, output_path, reports_path)["clean_campaigns"]
+    records = parse_exports(spark, root, staging_path=staging_path).select(*C.RAW_COLUMNS)
+    return clean_job(records, output_path, reports_path)["clean_campaigns"]
 
 
 def csv_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

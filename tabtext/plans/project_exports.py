@@ -55,7 +55,7 @@ def refresh_job(
     Each project keeps its latest export; the cleaning rules apply only then.
     Records without a ``project_id`` go to ``set_aside_path``.
     """
-    exports = read_parquet(spark, write_parquet(parse_exports(spark, exports_root), staging_path))
+    exports = parse_exports(spark, exports_root, staging_path=staging_path)
     stored = read_parquet(spark, records_path)
     records = stored.select(*C.RAW_COLUMNS).unionByName(exports.select(*C.RAW_COLUMNS))
     write_parquet(records.where(F.col("project_id").isNull()), set_aside_path)
@@ -72,7 +72,7 @@ def score_exports_job(
     the ``reason``.  ``final_status`` plays no part, since a running campaign
     has no outcome yet.
     """
-    staged = read_parquet(spark, write_parquet(parse_exports(spark, exports_root), staging_path))
+    staged = parse_exports(spark, exports_root, staging_path=staging_path)
     typed = C.typed_campaigns(staged.withColumn("final_status", F.lit("0")))
     checked = typed.withColumn("reason", C.rejection_reason(typed))
     keys = ["file_name", "record_no", "project_id"]

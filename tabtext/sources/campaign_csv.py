@@ -7,9 +7,10 @@ all-text schema and no header; the first record of each file is its header,
 and each wanted column is picked from the position its own header gives it.
 
 A multi-line CSV file is read whole by one task, so its records carry
-consecutive ``monotonically_increasing_id`` values in file order.  One small
-aggregate finds each file's first record and its id; joined back, they give
-every record its header and its number.
+consecutive ``monotonically_increasing_id`` values in file order.  The text is
+parsed once and staged as Parquet.  From there one aggregate finds each file's
+first record and its id; joined back, they give every record its header and its
+number.
 """
 
 from __future__ import annotations
@@ -20,11 +21,12 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabtext.runtime import join_small
-from tabtext.sources.files import MISSING_MARKER
+from tabtext.runtime import cut_lineage, join_small, work_dir
+from tabtext.sources.files import MISSING_MARKER, read_parquet, write_parquet
 
 # Plain and compressed exports, whatever the case of the extension.
 EXPORT_FILES = "*.[cC][sS][vV]*"
+MAX_FIELDS = 128
 
 
 def _fixed_path(root: str) -> str:
@@ -43,21 +45,13 @@ def _relative_name(file_path: Column, root: str) -> Column:
     return F.when(at > 0, F.substring(path, at + len(folder), F.length(path))).otherwise(path)
 
 
-def _widest_header(spark: SparkSession, root: str, glob: str) -> int:
-    """Number of fields of the widest first line among the files."""
-    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", glob).text(root)
-    starts = lines.where(F.col("_metadata.file_block_start") == 0).select(
-        F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("id"), "value"
-    )
-    first = starts.groupBy("path").agg(F.min_by("value", "id").alias("line"))
-    return first.agg(F.max(F.size(F.split("line", ",")))).first()[0] or 1
-
-
 def read_csv_records(
     spark: SparkSession,
     root: str,
     glob: str = EXPORT_FILES,
     null_value: str = MISSING_MARKER,
+    staging_path: str | None = None,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Every CSV record under ``root``: ``file_name``, ``record_index``, ``fields``, ``header``.
 
@@ -66,8 +60,11 @@ def read_csv_records(
     records (not physical lines, and no blank ones) in file order; ``fields``
     holds the record's fields as text, NULL for ``null_value``, unquoted empty
     fields and padding; ``header`` is the fields of the file's first record.
+
+    The parsed records replace what is at ``staging_path``, by default a new
+    folder.  A header of more than ``max_fields`` names is an error.
     """
-    width = _widest_header(spark, root, glob)
+    width = max_fields + 1
     raw = (
         spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
         .option("header", False)
@@ -80,12 +77,16 @@ def read_csv_records(
         .option("pathGlobFilter", glob)
         .csv(root)
     )
-    tagged = raw.select(
+    parsed = raw.select(
         F.col("_metadata.file_path").alias("_path"),
         F.monotonically_increasing_id().alias("_id"),
         F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("fields"),
     )
-    heads = tagged.groupBy("_path").agg(F.min("_id").alias("_first"), F.min_by("fields", "_id").alias("header"))
+    tagged = read_parquet(spark, write_parquet(parsed, staging_path or work_dir(spark, "csv-records")))
+    heads = cut_lineage(tagged.groupBy("_path").agg(F.min("_id").alias("_first"), F.min_by("fields", "_id").alias("header")))
+    wide = heads.where(F.get("header", F.lit(max_fields)).isNotNull()).first()
+    if wide:
+        raise ValueError(f"{wide['_path']} names more than {max_fields} columns; raise max_fields")
     return join_small(tagged, heads, "_path").select(
         _relative_name(F.col("_path"), root).alias("file_name"),
         (F.col("_id") - F.col("_first")).alias("record_index"),
@@ -95,7 +96,12 @@ def read_csv_records(
 
 
 def read_campaign_exports(
-    spark: SparkSession, root: str, columns: list[str], glob: str = EXPORT_FILES
+    spark: SparkSession,
+    root: str,
+    columns: list[str],
+    glob: str = EXPORT_FILES,
+    staging_path: str | None = None,
+    max_fields: int = MAX_FIELDS,
 ) -> DataFrame:
     """Raw campaign records from a folder of CSV exports, columns matched by header name.
 
@@ -103,8 +109,10 @@ def read_campaign_exports(
     text column per name in ``columns``.  A column absent from a file's
     header is NULL for its records; header columns not in ``columns`` are
     dropped; short records are padded with NULL and long ones cut.
+    The result reads the staged records (see ``read_csv_records``).
     """
-    body = read_csv_records(spark, root, glob).where(F.col("record_index") > 0)
+    records = read_csv_records(spark, root, glob, staging_path=staging_path, max_fields=max_fields)
+    body = records.where(F.col("record_index") > 0)
     picked = {}
     for name in columns:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
+
 from tabtext.operators import cleaning as C
 from tabtext.plans import csv_exports as X
 from tabtext.sources.campaign_csv import read_campaign_exports
@@ -56,6 +58,15 @@ def test_any_folder_and_file_name(spark, scratch):
     assert sorted(tuple(r) for r in read_campaign_exports(spark, os.path.join(scratch, "my*"), ["a", "b"]).collect()) == below
 
 
+def test_text_is_parsed_once(spark, scratch):
+    _write(scratch, "in/one.csv", "a,b\n1,2\n")
+    records = read_campaign_exports(spark, os.path.join(scratch, "in"), ["a", "b"], staging_path=os.path.join(scratch, "staged"))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan csv" not in plan and "FileScan parquet" in plan
+    with pytest.raises(ValueError, match="more than 1 columns"):
+        read_campaign_exports(spark, os.path.join(scratch, "in"), ["a"], max_fields=1)
+
+
 def test_header_check_matches_sql(spark, sf001):
     assert_same(X.csv_header_check(spark, sf001), sf001, X.CSV_HEADER_CHECK_SQL)
 
