@@ -37,7 +37,7 @@ FROM campaign_csv_lines
 
 def parse_exports(spark: SparkSession, root: str, glob: str = EXPORT_FILES, staging_path: str | None = None) -> DataFrame:
     """Raw campaign records (``file_name``, ``record_no`` and the 14 raw columns) from a CSV folder."""
-    return read_campaign_exports(spark, root, C.RAW_COLUMNS, glob, staging_path)
+    return read_campaign_exports(spark, root, C.RAW_COLUMNS, glob, staging_path=staging_path)
 
 
 def clean_exports_job(

@@ -5,8 +5,6 @@ from __future__ import annotations
 import gzip
 import os
 
-import pytest
-
 from tabtext.operators import cleaning as C
 from tabtext.plans import csv_exports as X
 from tabtext.sources.campaign_csv import read_campaign_exports
@@ -63,8 +61,14 @@ def test_text_is_parsed_once(spark, scratch):
     records = read_campaign_exports(spark, os.path.join(scratch, "in"), ["a", "b"], staging_path=os.path.join(scratch, "staged"))
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert "FileScan csv" not in plan and "FileScan parquet" in plan
-    with pytest.raises(ValueError, match="more than 1 columns"):
-        read_campaign_exports(spark, os.path.join(scratch, "in"), ["a"], max_fields=1)
+
+
+def test_quoted_names_and_blank_first_lines(spark, scratch):
+    _write(scratch, "a.csv", '\ufeff"a","b ""x"""\r\n1,2\r\n')
+    _write(scratch, "b.csv", "\n\nb,a\n\n3,4\n")
+    _write(scratch, "empty.csv", "")
+    got = sorted(tuple(r) for r in read_campaign_exports(spark, scratch, ["a", 'b "x"']).collect())
+    assert got == [("a.csv", 1, "1", "2"), ("b.csv", 1, "4", None)]
 
 
 def test_header_check_matches_sql(spark, sf001):
