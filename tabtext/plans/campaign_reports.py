@@ -36,6 +36,11 @@ def _int_sql(x: str) -> str:
     )
 
 
+def int_sql(x: str, kind: str) -> str:
+    """DuckDB expression for the whole number held as text in ``x``."""
+    return _int_sql(x).replace("{T}", kind)
+
+
 def epoch_sql(x: str) -> str:
     """DuckDB expression for the epoch seconds held as text in ``x``."""
     v = _int_sql(x).replace("{T}", "BIGINT")
