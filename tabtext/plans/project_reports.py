@@ -105,12 +105,17 @@ FROM o
 """
 
 
-def projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def passing_projects(raw: DataFrame) -> DataFrame:
     """Each project's latest export that passes the cleaning rules, with ``deadline`` and ``launched_at`` in epoch seconds."""
-    typed = C.typed_campaigns(latest_exports(spread(read_table(spark, tables_dir, "campaigns"))))
+    typed = C.typed_campaigns(latest_exports(raw))
     return C.keep_labels(C.keep_positive_goal(C.keep_valid_durations(typed)))
 
 
+def projects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passing projects of the ``campaigns`` table."""
+    return passing_projects(spread(read_table(spark, tables_dir, "campaigns")))
+
+
 def track_record(campaigns: DataFrame) -> DataFrame:
     """Per project the other campaigns of its country that had ended before its launch, and how many succeeded.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabtext.plans.campaign_model import model_run
 from tabtext.plans.campaign_reports import CLEAN_CAMPAIGNS_SQL, COUNTRY_CURRENCY_PAIRS_SQL
+from tabtext.plans.project_reports import PROJECTS_SQL
 from tabtext.plans.word_reports import WORD_COUNT_SQL
 from tabtext.runtime import work_dir
 from tabtext.sources.files import read_parquet, read_table
@@ -21,6 +22,7 @@ from tabtext.streaming import jobs as J
 STREAM_WORD_COUNT_SQL = WORD_COUNT_SQL
 STREAM_CLEAN_CAMPAIGNS_SQL = CLEAN_CAMPAIGNS_SQL
 STREAM_COUNTRY_CURRENCY_PAIRS_SQL = COUNTRY_CURRENCY_PAIRS_SQL
+STREAM_TRAINING_TABLE_SQL = PROJECTS_SQL
 STREAM_CLASS_BALANCE_SQL = (
     "SELECT final_status, count(*)::BIGINT AS count FROM (" + CLEAN_CAMPAIGNS_SQL + ") GROUP BY final_status"
 )
@@ -72,3 +74,10 @@ def stream_score_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint, out = _folders(spark, "stream-score-campaigns")
     J.append_parquet(J.scored(_source(spark, tables_dir, "campaigns"), model), checkpoint, out).awaitTermination()
     return read_parquet(spark, out)
+
+
+def stream_training_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training table over campaign exports that arrive as a stream, late and repeated ones included."""
+    checkpoint, out = _folders(spark, "stream-training-table")
+    J.keep_training_table(_source(spark, tables_dir, "campaigns"), checkpoint, out).awaitTermination()
+    return J.current_training_table(spark, out)
