@@ -13,9 +13,9 @@ branch again.  The trees together find a pair at the threshold with a
 probability above 0.999 within eight levels, and above 0.99 within 32.
 
 Documents with equal sets are one class and are compared once.  In a node,
-signatures first rule out documents without a possible partner; the rest are
-confirmed on their full sets, which skips pairs that are connected already, so
-a large family of copies yields a chain of links and not all its pairs.
+signatures first rule out documents without a possible partner.  Matrix products
+of documents and shingles then give the intersections of all other full sets at
+once, and a large family of copies yields a tree of links, not all its pairs.
 
 A large node that keeps more than ``threshold`` per cent of its parent is a
 family, which branching hardly splits.  It is dealt to blocks that share pivots
@@ -45,6 +45,7 @@ NODE_LIMIT = 1500  # documents compared exhaustively in one node
 MAX_DEPTH = 32  # nodes still large there are treated as families
 PIVOTS = 64
 MARGIN = 0.15  # signature estimates this far below the threshold are still confirmed
+COLUMNS = 4096  # shingles in one matrix product
 SEED = np.random.default_rng(97)
 MULTIPLIERS = SEED.integers(1, 2**63, SIGNATURE, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -135,8 +136,11 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[list]
 
 
 def _by_node(rows: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """``run`` over partitions that hold whole nodes, in order of ``node``."""
-    return rows.repartition("node").sortWithinPartitions("node").mapInArrow(run, schema)
+    """``run`` over partitions that hold whole nodes, in order of ``node``.
+
+    The number of partitions is fixed: nodes are small but take long to compare.
+    """
+    return rows.repartition(4 * rows.sparkSession.sparkContext.defaultParallelism, "node").sortWithinPartitions("node").mapInArrow(run, schema)
 
 
 def _branch(node: int | None, depth: int, tree: int, ratio: float) -> list[int]:
@@ -245,13 +249,6 @@ def _nodes(classes: DataFrame, trees: int, ratio: float, limit: int, max_depth:
     return done, families
 
 
-def _find(parent: list[int], i: int) -> int:
-    while parent[i] != i:
-        parent[i] = parent[parent[i]]
-        i = parent[i]
-    return i
-
-
 def _clusters(least: float) -> Callable:
     """Per node, the groups of documents that signatures say may be linked: (node, key), a name for each group."""
 
@@ -294,27 +291,36 @@ def _similar(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
     return 100 * both >= threshold * (len(a) + len(b) - both)
 
 
-def _centre(sets: list[np.ndarray]) -> int:
-    """The set whose shingles are in the most other sets on average."""
-    _, index, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    sizes = np.array([len(s) for s in sets])
-    return int((np.add.reduceat(counts[index], np.cumsum(sizes) - sizes) / sizes).argmax())
+def _all_similar(sets: list[np.ndarray], threshold: int) -> np.ndarray:
+    """``_similar`` for all pairs of sets, as a square matrix."""
+    n, sizes = len(sets), np.array([len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    held = (counts > 1)[column]  # a shingle of one set is in no intersection
+    row, column = np.repeat(np.arange(n), sizes)[held], (np.cumsum(counts > 1) - 1)[column[held]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((n, n))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [start, start + COLUMNS])
+        holds = np.zeros((n, min(COLUMNS, int(column[b - 1]) + 1 - start)), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        both += holds @ holds.T
+    return 100 * both >= threshold * (sizes[:, None] + sizes - both)
 
 
 def _rest_links(threshold: int) -> Callable:
     """Links of the documents apart from the bulk of a family with documents of other components."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, (keys, roots, apart, briefs, raw) in _groups(batches):
-            matrix = np.frombuffer(b"".join(briefs), np.uint8).reshape(-1, SIGNATURE)
+        for _, (keys, roots, apart, raw) in _groups(batches):
+            linked = _all_similar([np.frombuffer(r, np.uint64) for r in raw], threshold)
+            _, root = np.unique(np.array(roots, object), return_inverse=True)
             a_side, b_side = [], []
             for i in np.flatnonzero(apart):
-                own, joined = np.frombuffer(raw[i], np.uint64), {roots[i]}
-                for j in np.flatnonzero((matrix == matrix[i]).mean(axis=1) >= threshold / 100 - MARGIN):
-                    if roots[j] not in joined and _similar(own, np.frombuffer(raw[j], np.uint64), threshold):
-                        joined.add(roots[j])
-                        a_side.append(keys[i])
-                        b_side.append(keys[j])
+                partners = np.flatnonzero(linked[i] & (root != root[i]))
+                for j in partners[np.unique(root[partners], return_index=True)[1]]:
+                    a_side.append(keys[i])
+                    b_side.append(keys[j])
             yield pa.RecordBatch.from_arrays([pa.array(a_side, pa.binary()), pa.array(b_side, pa.binary())], ["a", "b"])
 
     return run
@@ -339,37 +345,27 @@ def _rest_blocks(families: DataFrame, roots: DataFrame, limit: int) -> DataFrame
 
 
 def _confirmed_links(threshold: int) -> Callable:
-    """Links between documents of a group, confirmed on full sets; pairs already connected are skipped."""
+    """Links that connect the documents of a group whose full sets are similar, as few as possible."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_side, b_side = [], []
         for _, (keys, raw) in _groups(batches):
             sets = [np.frombuffer(r, np.uint64) for r in raw]
-            order = sorted(range(len(keys)), key=lambda i: len(sets[i]))
-            parent, apart = list(range(len(keys))), len(keys)
-            # The set of the most widespread shingles may link with all others, which spares their comparison.
-            centre = _centre(sets)
-            for j in order:
-                if j != centre and _similar(sets[centre], sets[j], threshold):
-                    parent[j] = centre
-                    apart -= 1
-                    a_side.append(keys[centre])
-                    b_side.append(keys[j])
-            for at, i in enumerate(order):
-                if apart == 1:
-                    break
-                own = sets[i]
-                for j in order[at + 1 :]:
-                    if 100 * len(own) < threshold * len(sets[j]):
-                        break  # sizes alone rule out this and every larger set
-                    root_i, root_j = _find(parent, i), _find(parent, j)
-                    if root_i == root_j:
-                        continue
-                    if _similar(own, sets[j], threshold):
-                        parent[root_j] = root_i
-                        apart -= 1
-                        a_side.append(keys[i])
-                        b_side.append(keys[j])
+            if len(sets) == 2:
+                linked = np.full((2, 2), _similar(*sets, threshold))
+            else:
+                linked = _all_similar(sets, threshold)
+            left = np.ones(len(keys), bool)
+            while left.any():
+                front = [int(left.argmax())]
+                left[front] = False
+                while front:
+                    at = front.pop()
+                    found = np.flatnonzero(linked[at] & left).tolist()
+                    left[found] = False
+                    front += found
+                    a_side += [keys[at]] * len(found)
+                    b_side += [keys[j] for j in found]
         yield pa.RecordBatch.from_arrays([pa.array(a_side, pa.binary()), pa.array(b_side, pa.binary())], ["a", "b"])
 
     return run
@@ -446,8 +442,8 @@ def near_groups(
         links = cut_lineage(links)
         rest = cut_lineage(_rest_blocks(families, connected_components(links), node_limit))
         if not rest.isEmpty():
-            whole = rest.join(classes.select("key", "brief"), "key").join(full_sets(rest), "key")
-            more = _by_node(whole.select("node", "key", "root", "apart", "brief", "shingles"), _rest_links(threshold), "a binary, b binary")
+            whole = rest.join(full_sets(rest), "key").select("node", "key", "root", "apart", "shingles")
+            more = _by_node(whole, _rest_links(threshold), "a binary, b binary")
             links = links.union(more)
     groups = cut_lineage(_first_of_component(classes.select("key", "first", "size"), connected_components(links)))
     rows = sketches.select("id.id", "id.text_hash", "row", "n_shingles", "key")
