@@ -4,7 +4,8 @@ A tokenizer file of this kind splits a text into words by character classes
 and merges the bytes of each word by rank.  Here the words of a block of texts
 are found with array operations.  Those not seen before go into one flat array
 of symbols; a round looks up all neighbouring pairs by binary search among the
-sorted merges and joins, in every word, all pairs of its lowest rank.
+sorted merges and joins, in every word, all pairs of its lowest rank.  Within a
+block, words are told apart by 64-bit hashes.
 
 Words are also cut between two bytes that no token holds next to each other.
 No merge crosses such a place, so very long words need few rounds.
@@ -27,9 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tabtext.llm.packing import byte_symbols
-from tabtext.llm.text_arrays import Texts, map_texts
+from tabtext.llm.text_arrays import Texts, map_texts, range_hashes
 
-KNOWN_BYTES = 64 << 20  # remembered in a worker: words with their ids
+KNOWN_BYTES = 128 << 20  # remembered in a worker: words with their ids
 WORD_BYTES = 150  # held for a word beside its text
 SPACE = 4  # class of white space; 1 to 3 are letters, numbers and others
 NEVER = np.iinfo(np.int64).max
@@ -50,19 +51,21 @@ class BytePairCoder:
         self.classes = np.zeros(0x110000, np.uint8)
 
         symbols, vocabulary = byte_symbols(), model["vocab"]
-        self.surface = {i: bytes(symbols[c] for c in token) for token, i in vocabulary.items()}
+        surface = {i: bytes(symbols[c] for c in token) for token, i in vocabulary.items()}
         self.byte_ids = np.zeros(256, np.int64)
         self.byte_ids[list(symbols.values())] = [vocabulary[c] for c in symbols]
         self._read_merges([m.split(" ") if isinstance(m, str) else m for m in model["merges"]], vocabulary)
         self.inside = np.zeros((256, 256), bool)
-        for token in self.surface.values():
+        for token in surface.values():
             pair = np.frombuffer(token, np.uint8)
             self.inside[pair[:-1], pair[1:]] = True
 
         self.known: dict[bytes, bytes] = {}
         self.held = 0
         self.special = {t["content"].encode(): np.array([t["id"]], "<u4").tobytes() for t in settings["added_tokens"]}
-        self.surface |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
+        surface |= {t["id"]: t["content"].encode() for t in settings["added_tokens"]}
+        tokens = [surface.get(i, b"") for i in range(max(surface) + 1)]
+        self.token_bytes, self.token_lengths = np.frombuffer(b"".join(tokens), np.uint8), np.array(list(map(len, tokens)))
         longest_first = sorted(self.special, key=len, reverse=True)
         self.find_special = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)").finditer
 
@@ -155,13 +158,7 @@ class BytePairCoder:
         ends = np.cumsum(np.bincount(word, minlength=len(words)) * 4).tolist()
         return [raw[a:b] for a, b in zip([0, *ends], ends)]
 
-    def encode(self, texts: Texts) -> list[bytes]:
-        """Ids of each text."""
-        if not len(texts.data):
-            return [b""] * len(texts)
-        raw, starts = texts.data.tobytes(), self.word_starts(texts)
-        places = starts.tolist()
-        words = [raw[a:b] for a, b in zip(places, [*places[1:], len(raw)])]
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
         missing = set(words).difference(self.known)
         if missing:
             if self.held > KNOWN_BYTES:
@@ -171,13 +168,31 @@ class BytePairCoder:
             self.held += sum(map(len, new)) + WORD_BYTES * len(new)
             self.known.update(zip(new, self.merge(new)))
             self.known.update(self.special)
-        found = [self.known[w] for w in words]
-        edges = np.searchsorted(starts, texts.offsets).tolist()
-        return [b"".join(found[a:b]) for a, b in zip(edges, edges[1:])]
+        return [self.known[w] for w in words]
+
+    def encode(self, texts: Texts) -> list[bytes]:
+        """Ids of each text."""
+        if not len(texts.data):
+            return [b""] * len(texts)
+        raw, starts = texts.data.tobytes(), self.word_starts(texts)
+        ends = np.append(starts[1:], len(raw))
+        _, first, word = np.unique(range_hashes(texts.data, starts, ends), return_index=True, return_inverse=True)
+        ids = self._ids_of([raw[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        found, edges = _gather(np.frombuffer(b"".join(ids), "<u4"), np.array([len(x) // 4 for x in ids]), word)
+        cuts = edges[np.searchsorted(starts, texts.offsets)].tolist()
+        return [found[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids: bytes) -> str:
         """Text of the ids."""
-        return b"".join([self.surface[i] for i in np.frombuffer(ids, "<u4").tolist()]).decode("utf-8", "replace")
+        return _gather(self.token_bytes, self.token_lengths, np.frombuffer(ids, "<u4"))[0].tobytes().decode("utf-8", "replace")
+
+
+def _gather(parts: np.ndarray, lengths: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The parts, which lie one after the other, in another order, and where each starts there (with the end)."""
+    sizes = lengths[order]
+    edges = np.append(0, np.cumsum(sizes))
+    shift = (np.cumsum(lengths) - lengths)[order] - edges[:-1]
+    return parts[np.repeat(shift, sizes) + np.arange(edges[-1])], edges
 
 
 @lru_cache(maxsize=1)
@@ -186,14 +201,19 @@ def coder(tokenizer_json: str) -> BytePairCoder:
     return BytePairCoder(tokenizer_json)
 
 
-def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``n_tokens`` and ``ids`` (binary) of every text."""
+def encode_texts(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
+    """Id, ``n_tokens`` and ``ids`` (binary) of every text; with ``decoded`` also the text that follows from the ids.
+
+    Decoding in the same pass needs no second Python worker.
+    """
+    columns = {"n_tokens": "bigint", "ids": "binary"} | ({"decoded": "string"} if decoded else {})
 
     def compute(texts: Texts) -> dict:
         ids = coder(tokenizer_json).encode(texts)
-        return {"n_tokens": [len(x) // 4 for x in ids], "ids": ids}
+        found = {"n_tokens": [len(x) // 4 for x in ids], "ids": ids}
+        return found | ({"decoded": [coder(tokenizer_json).decode(x) for x in ids]} if decoded else {})
 
-    return map_texts(docs, compute, {"n_tokens": "bigint", "ids": "binary"}, id_col, text_col)
+    return map_texts(docs, compute, columns, id_col, text_col)
 
 
 def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", text_col: str = "text") -> DataFrame:

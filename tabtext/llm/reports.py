@@ -137,9 +137,8 @@ def byte_pair_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:
         tokenizer = file.read()
-    encoded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer)
-    decoded = byte_pairs.decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    coded = byte_pairs.encode_texts(read_table(spark, tables_dir, "documents"), tokenizer, decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

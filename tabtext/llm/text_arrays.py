@@ -72,10 +72,7 @@ class Texts:
         starts[edges] = inside[edges]
         ends[edges - 1] = inside[edges - 1]
         first, last = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_KEYS[data] * _power(_BASE, len(data)), out=sums[1:])
-        hashes = mix((sums[last] - sums[first]) * _power(_INVERSE, len(data))[first])
-        return Words(first, hashes, np.searchsorted(first, self.offsets))
+        return Words(first, range_hashes(data, first, last), np.searchsorted(first, self.offsets))
 
 
 class Words:
@@ -102,6 +99,13 @@ def _power(base: int, n: int) -> np.ndarray:
     return known[:n]
 
 
+def range_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes ``data[first:last]`` for each pair of positions."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_KEYS[data] * _power(_BASE, len(data)), out=sums[1:])
+    return mix((sums[last] - sums[first]) * _power(_INVERSE, len(data))[first])
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every input bit over the 64 bits of the result."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
