@@ -229,31 +229,36 @@ def _family_blocks(families: DataFrame, classes: DataFrame, limit: int) -> DataF
 def _nodes(classes: DataFrame, trees: int, ratio: float, limit: int, max_depth: int) -> tuple[DataFrame, DataFrame | None]:
     """Nodes of two to ``limit`` documents (node, key), and larger families (node, key, size) if there are any."""
     level = cut_lineage(_first_children(classes, trees, ratio).withColumn("parent", F.lit(None).cast("long")))
+    tasks = classes.rdd.getNumPartitions()  # without this, unions would add to it at every level
     done = families = None
     for depth in range(1, max_depth + 1):
-        sizes = cut_lineage(level.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-        shared = cut_lineage(join_groups(level, sizes, "node"))
-        small = shared.where(F.col("size") <= limit).select("node", "key")
+        family = F.coalesce(F.col("size") > ratio * F.col("parent"), F.lit(False)) | F.lit(depth == max_depth)
+        counts = level.groupBy("node").agg(F.count("*").alias("size"), F.max("parent").alias("parent")).where("size > 1")
+        sizes = cut_lineage(counts.select("node", "size", (F.col("size") > limit).alias("large"), family.alias("family")))
+        shared = cut_lineage(join_groups(level.select("node", "key"), sizes, "node")).coalesce(tasks)
+        small = shared.where("NOT large").select("node", "key")
         done = small if done is None else done.union(small)
-        large = shared.where(F.col("size") > limit)
-        if large.isEmpty():
+        any_family, any_other = sizes.where("large").agg(F.max("family"), F.max(~F.col("family"))).first()
+        if any_family:
+            found = shared.where("large AND family").select("node", "key", "size")
+            families = found if families is None else families.union(found)
+        if not any_other:
             break
-        kept = F.coalesce(F.col("size") > ratio * F.col("parent"), F.lit(False)) | F.lit(depth == max_depth)
-        family = large.where(kept).select("node", "key", "size")
-        if not family.isEmpty():
-            families = family if families is None else families.union(family)
-        large = large.where(~kept)
-        if large.isEmpty():
-            break
-        level = cut_lineage(_next_children(large.join(classes.select("key", "signature"), "key"), depth, ratio))
-    return done, families
+        large = shared.where("large AND NOT family").select("node", "key", "size")
+        signed = join_small(classes.select("key", "signature"), large, "key")  # few documents are left in deep nodes
+        level = cut_lineage(_next_children(signed, depth, ratio)).coalesce(tasks)
+    return done.coalesce(tasks), families if families is None else families.coalesce(tasks)
 
 
 def _clusters(least: float) -> Callable:
-    """Per node, the groups of documents that signatures say may be linked: (node, key), a name for each group."""
+    """Per node, the groups of documents that signatures say may be linked: (node, key, size), a name for each group."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, members = [], []
+        names, members, sizes = [], [], []
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.binary()), pa.array(sizes, pa.int64())], ["node", "key", "size"])
+
         for _, (keys, signatures) in _groups(batches):
             keys, at = np.unique(np.array(keys, object), return_index=True)
             if len(keys) < 2:
@@ -273,14 +278,22 @@ def _clusters(least: float) -> Callable:
                     name = mix(digest * np.uint64(3) + np.arange(len(digest), dtype=np.uint64)).sum(dtype=np.uint64)
                     names += [int(name.astype(np.int64))] * len(own)
                     members += own
+                    sizes += [len(own)] * len(own)
             if len(names) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.binary())], ["node", "key"])
-                names, members = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(members, pa.binary())], ["node", "key"])
+                yield found()
+                names, members, sizes = [], [], []
+        yield found()
 
     return run
 
 
+def _largest_groups(groups: DataFrame) -> DataFrame:
+    """(node, key) of the groups (node, key, size) that do not lie whole in a larger one, as trees find parts of the same group."""
+    largest = groups.groupBy("key").agg(F.max(F.struct("size", "node"))["node"].alias("largest"))
+    inside = groups.join(largest, "key").groupBy("node").agg(F.min("largest").alias("low"), F.max("largest").alias("high"))
+    return groups.join(inside.where("low = high AND low <> node"), "node", "left_anti").select("node", "key")
+
+
 def _similar(a: np.ndarray, b: np.ndarray, threshold: int) -> bool:
     """Whether the Jaccard similarity of two sorted sets reaches ``threshold`` per cent."""
     if len(a) > len(b):
@@ -378,14 +391,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     until nothing changes; the rounds grow with the logarithm of the longest chain.
     """
     state = None
-    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    tasks = 4 * links.sparkSession.sparkContext.defaultParallelism
+    edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()).coalesce(tasks)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         lower = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lower, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
-        edges = cut_lineage(small.select("e.a", "e.b").where("a <> b").distinct())
+        edges = cut_lineage(small.select("e.a", "e.b").where("a <> b").distinct()).coalesce(tasks)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
         if now == state:
             return edges.select(F.col("a").alias("key"), F.col("b").alias("root"))
@@ -413,18 +427,19 @@ def near_groups(
         _map_sets(hashed, _sketch, "n_shingles bigint, key binary, signature binary, brief binary").withColumn("row", F.monotonically_increasing_id())
     )
     first = F.min(F.struct(F.col("id.id").isNull().alias("no_id"), F.col("id.id").alias("id"), "row")).alias("first")
+    # Saved rows are small beside the texts, so no more tasks read them than read the texts.
+    tasks = max(sketches.rdd.getNumPartitions(), 4 * docs.sparkSession.sparkContext.defaultParallelism)
     classes = cut_lineage(
         sketches.where("key IS NOT NULL")
         .groupBy("key")
         .agg(F.first("signature").alias("signature"), F.first("brief").alias("brief"), F.min("id").alias("id"), first, F.count("*").alias("size"))
-    )
+    ).coalesce(tasks)
     nodes, families = _nodes(classes, trees, ratio, node_limit, max_depth)
     if families is not None:
-        families = cut_lineage(families)
+        families = cut_lineage(families).coalesce(tasks)
         nodes = nodes.union(_family_blocks(families, classes, node_limit))
-    candidates = cut_lineage(
-        _by_node(nodes.join(classes.select("key", "brief"), "key").select("node", "key", "brief"), _clusters(ratio - MARGIN), "node bigint, key binary").distinct()
-    )
+    signed = nodes.join(classes.select("key", "brief"), "key").select("node", "key", "brief")
+    candidates = cut_lineage(_largest_groups(cut_lineage(_by_node(signed, _clusters(ratio - MARGIN), "node bigint, key binary, size bigint").distinct()).coalesce(tasks))).coalesce(tasks)
 
     def full_sets(keys: DataFrame) -> DataFrame:
         """(key, shingles) of the given keys alone, built again from their texts."""
@@ -437,15 +452,14 @@ def near_groups(
         return named.dropDuplicates(["key"]).drop("id")
 
     compared = candidates.join(full_sets(candidates), "key").select("node", "key", "shingles")
-    links = _by_node(compared, _confirmed_links(threshold), "a binary, b binary")
+    roots = connected_components(_by_node(compared, _confirmed_links(threshold), "a binary, b binary"))
     if families is not None:
-        links = cut_lineage(links)
-        rest = cut_lineage(_rest_blocks(families, connected_components(links), node_limit))
+        rest = cut_lineage(_rest_blocks(families, roots, node_limit)).coalesce(tasks)
         if not rest.isEmpty():
             whole = rest.join(full_sets(rest), "key").select("node", "key", "root", "apart", "shingles")
             more = _by_node(whole, _rest_links(threshold), "a binary, b binary")
-            links = links.union(more)
-    groups = cut_lineage(_first_of_component(classes.select("key", "first", "size"), connected_components(links)))
+            roots = connected_components(roots.toDF("a", "b").union(more))
+    groups = cut_lineage(_first_of_component(classes.select("key", "first", "size"), roots))
     rows = sketches.select("id.id", "id.text_hash", "row", "n_shingles", "key")
     empty = rows.where("key IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "text_hash")
     named = join_groups(rows.where("key IS NOT NULL"), groups, "key").select(
@@ -469,9 +483,10 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Of rows that share id and text, one stays if that document stays.
     """
     columns = docs.columns
-    groups = cut_lineage(near_groups(docs, id_col, text_col, threshold).select(F.xxhash64(id_col, "text_hash").alias("__row"), "kept"))
-    dropped = groups.groupBy("__row").agg(F.max("kept").alias("__kept"), F.count("*").alias("__rows")).where("NOT __kept OR __rows > 1")
-    marked = docs.withColumn("__row", F.xxhash64(id_col, F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))))
-    joined = join_small(marked, dropped, "__row", "left")
-    once = joined.where("__kept").dropDuplicates(["__row"])
-    return joined.where("__kept IS NULL").union(once).select(*[F.col(f"`{c}`") for c in columns])
+    row, stays, copies = (f"{max(columns, key=len)}_{name}" for name in ("row", "stays", "copies"))  # longer than any name of the input
+    groups = cut_lineage(near_groups(docs, id_col, text_col, threshold).select(F.xxhash64(id_col, "text_hash").alias(row), F.col("kept").alias(stays)))
+    dropped = groups.groupBy(row).agg(F.max(stays).alias(stays), F.count("*").alias(copies)).where(~F.col(stays) | (F.col(copies) > 1))
+    marked = docs.withColumn(row, F.xxhash64(id_col, F.xxhash64(F.coalesce(F.col(text_col), F.lit("")))))
+    joined = join_small(marked, dropped, row, "left")
+    once = joined.where(F.col(stays)).dropDuplicates([row])
+    return joined.where(F.col(stays).isNull()).union(once).select(*[F.col(f"`{c}`") for c in columns])
