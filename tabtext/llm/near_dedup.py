@@ -358,7 +358,7 @@ def _rest_blocks(families: DataFrame, roots: DataFrame, limit: int) -> DataFrame
 
 
 def _confirmed_links(threshold: int) -> Callable:
-    """Links that connect the documents of a group whose full sets are similar, as few as possible."""
+    """Each document of a group that reaches others by similar full sets, with the smallest key it reaches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a_side, b_side = [], []
@@ -372,38 +372,47 @@ def _confirmed_links(threshold: int) -> Callable:
             while left.any():
                 front = [int(left.argmax())]
                 left[front] = False
+                reached = list(front)
                 while front:
-                    at = front.pop()
-                    found = np.flatnonzero(linked[at] & left).tolist()
+                    found = np.flatnonzero(linked[front.pop()] & left).tolist()
                     left[found] = False
                     front += found
-                    a_side += [keys[at]] * len(found)
-                    b_side += [keys[j] for j in found]
+                    reached += found
+                least = min(keys[j] for j in reached)
+                a_side += [keys[j] for j in reached]
+                b_side += [least] * len(reached)
         yield pa.RecordBatch.from_arrays([pa.array(a_side, pa.binary()), pa.array(b_side, pa.binary())], ["a", "b"])
 
     return run
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every key of ``edges`` (a, b) is either an ``a`` once or only ever a ``b``."""
+
+    def end(key: str, up: int) -> Column:
+        return F.struct(F.col(key).alias("key"), F.lit(up).alias("up"), F.lit(1 - up).alias("down"))
+
+    ends = edges.select(F.explode(F.array(end("a", 1), end("b", 0))).alias("e"))
+    keys = ends.groupBy("e.key").agg(F.sum("e.up").alias("up"), F.max("e.down").alias("down"))
+    return keys.where("up + down > 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """(key, root) of every key in ``links`` (a, b); the root is the smallest key it reaches.
+    """(key, root) of every key in ``links`` (a, b) but the roots; the root is the smallest key it reaches.
 
     Alternates two rewirings of each key's neighbours to the smallest of them
-    until nothing changes; the rounds grow with the logarithm of the longest chain.
+    until only stars are left; the rounds grow with the logarithm of the longest chain.
     """
-    state = None
     tasks = 4 * links.sparkSession.sparkContext.defaultParallelism
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()).coalesce(tasks)
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         lower = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(lower, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         edges = cut_lineage(small.select("e.a", "e.b").where("a <> b").distinct()).coalesce(tasks)
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == state:
-            return edges.select(F.col("a").alias("key"), F.col("b").alias("root"))
-        state = now
+    return edges.select(F.col("a").alias("key"), F.col("b").alias("root"))
 
 
 def near_groups(
@@ -457,8 +466,9 @@ def near_groups(
         rest = cut_lineage(_rest_blocks(families, roots, node_limit)).coalesce(tasks)
         if not rest.isEmpty():
             whole = rest.join(full_sets(rest), "key").select("node", "key", "root", "apart", "shingles")
-            more = _by_node(whole, _rest_links(threshold), "a binary, b binary")
-            roots = connected_components(roots.toDF("a", "b").union(more))
+            more = cut_lineage(_by_node(whole, _rest_links(threshold), "a binary, b binary"))
+            if not more.isEmpty():
+                roots = connected_components(roots.toDF("a", "b").union(more))
     groups = cut_lineage(_first_of_component(classes.select("key", "first", "size"), roots))
     rows = sketches.select("id.id", "id.text_hash", "row", "n_shingles", "key")
     empty = rows.where("key IS NULL").select("id", "n_shingles", F.col("id").alias("component_id"), F.lit(True).alias("kept"), "text_hash")
