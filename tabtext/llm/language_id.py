@@ -26,16 +26,22 @@ GRAM = 5
 SLOT_BITS = 20
 HASHES = 2
 UNKNOWN = "und"
+LONG_TEXT = 200  # n-grams from which a text can be told to be in no known language
+FOREIGN = 0.1  # such texts reach less than this part of the usual share of known n-grams
 ASCII_LETTER = np.isin(LOWER[np.arange(256)], np.arange(97, 123))
 
 
 @dataclass
 class LanguageFilters:
-    """``planes``: for each 64 languages, the language bits of every slot; ``fill``: share of slots set per language."""
+    """``planes``: for each 64 languages, the language bits of every slot; ``fill``: share of slots set per language.
+
+    ``usual`` is the share of known n-grams that all learned texts but one in a hundred reach.
+    """
 
     languages: list[str]
     planes: list[np.ndarray]
     fill: np.ndarray
+    usual: float = 0.0
 
 
 def _slots(texts: Texts) -> tuple[list[np.ndarray], np.ndarray]:
@@ -78,7 +84,11 @@ def train_filters(
         member = seen >= min(2, max(1, len(texts)))
         fill[i] = member.mean()
         planes[i // 64][member] |= planes[0].dtype.type(1 << (i % 64))
-    return LanguageFilters(languages, planes, fill)
+    model = LanguageFilters(languages, planes, fill)
+    learned = sample["text"].combine_chunks()
+    shares = [predicted(model, Texts.of(learned.slice(start, stop - start)))["share"] for start, stop in blocks(learned)]
+    model.usual = float(np.quantile(np.concatenate(shares), 0.01, method="lower")) if shares else 0.0
+    return model
 
 
 def _has_letter(texts: Texts) -> np.ndarray:
@@ -90,7 +100,7 @@ def _has_letter(texts: Texts) -> np.ndarray:
 
 
 def predicted(model: LanguageFilters, texts: Texts) -> dict:
-    """``lang_pred`` and ``score`` of each text in a block."""
+    """``lang_pred`` and ``score`` of each text in a block, its ``grams`` and the ``share`` of them that the language knows."""
     names = np.array([*model.languages, UNKNOWN], object)
     known = _has_letter(texts)
     if not model.languages:
@@ -108,8 +118,9 @@ def predicted(model: LanguageFilters, texts: Texts) -> dict:
     wrong = model.fill**HASHES
     counts = np.maximum(0, counts - grams[:, None] * wrong) / np.maximum(1e-9, 1 - wrong)
     best, total = counts.argmax(axis=1), counts.sum(axis=1)
+    share = counts.max(axis=1) / np.maximum(grams, 1)
     score = np.where(total > 0, counts.max(axis=1) / np.maximum(total, 1e-9), 1 / len(model.languages))
-    return {"lang_pred": names[np.where(known, best, len(model.languages))], "score": np.where(known, score, 0.0)}
+    return {"lang_pred": names[np.where(known, best, len(model.languages))], "score": np.where(known, score, 0.0), "grams": grams, "share": share}
 
 
 def predict_language(docs: DataFrame, model: LanguageFilters, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -118,7 +129,11 @@ def predict_language(docs: DataFrame, model: LanguageFilters, id_col: str = "doc
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageFilters, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text has a letter and so gets a language, with all their columns."""
+    """The rows of ``docs`` whose text is in a learned language, with all their columns.
+
+    Texts without a letter go, and long texts of which hardly an n-gram is known
+    to any language.  Short texts with a letter stay.
+    """
     columns = docs.columns
     renamed = docs.toDF(*[f"c{i}" for i in range(len(columns))])
     text = f"c{columns.index(text_col)}"
@@ -129,7 +144,11 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilters, text_col: str
             for start, stop in blocks(texts):
                 block = Texts.of(texts.slice(start, stop - start))
                 # A model that learned no language cannot reject a text that has letters.
-                keep = predicted(model, block)["lang_pred"] != UNKNOWN if model.languages else _has_letter(block)
+                keep = _has_letter(block)
+                if model.languages:
+                    found = predicted(model, block)
+                    foreign = (found["grams"] >= LONG_TEXT) & (found["share"] < FOREIGN * model.usual)
+                    keep = (found["lang_pred"] != UNKNOWN) & ~foreign
                 yield batch.slice(start, stop - start).filter(pa.array(keep))
 
     return renamed.mapInArrow(run, renamed.schema).toDF(*columns)

@@ -50,6 +50,39 @@ NOTICES = {
         "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
         "source and binary forms",
     ),
+    "lgpl-grant": (
+        "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+        "gnu lesser general public license",
+    ),
+    "agpl-grant": (
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license",
+        "gnu affero general public license",
+    ),
+    "mpl-2.0-notice": (
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+        "mozilla public license v 2 0",
+    ),
+    "epl-notice": (
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        "eclipse public license",
+    ),
+    "isc-grant": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "with or without fee is hereby granted",
+    ),
+    "zlib-terms": (
+        "in no event will the authors be held liable for any damages arising from the use of this software",
+        "in no event will the authors be held liable",
+    ),
+    "apache-2.0-terms": (
+        "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
+        "software distributed under the license",
+    ),
+    "unlicense": ("this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    "cc0-waiver": (
+        "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+        "waived all copyright and related or neighboring rights",
+    ),
     "cc-by-nc-4.0-notice": ("licensed under cc by nc 4 0", "cc by nc 4 0"),
     "cc-by-4.0-notice": ("licensed under cc by 4 0", "cc by 4 0"),
 }

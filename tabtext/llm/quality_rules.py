@@ -5,7 +5,8 @@ counts, ``apply_rules`` turns the table into one boolean expression over them.
 Nothing is shuffled and no user function runs.
 
 NULL text counts as a document without words.  Such documents, and all others
-with fewer than ``min_words`` words, fail.
+with fewer words than ``RULES`` asks for, fail.  A rule whose measure is NULL
+does not apply: texts in a language without a list need no stop words.
 """
 
 from __future__ import annotations
@@ -19,13 +20,13 @@ SPACE_RUN = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 WINDOW = 8  # words of a repeated passage
 
-# Frequent function words of the supported languages: English, German, French, Spanish.
-STOP_WORDS = [
-    "the", "of", "and", "to", "in", "is", "that", "with", "for", "was",
-    "der", "die", "das", "und", "ist", "mit", "von", "den", "ein", "nicht",
-    "le", "la", "les", "de", "des", "et", "un", "une", "que", "pour",
-    "el", "los", "las", "y", "en", "se", "por", "con", "una", "del",
-]
+# Frequent function words by language.
+STOP_WORDS = {
+    "en": ["the", "of", "and", "to", "in", "is", "that", "with", "for", "was"],
+    "de": ["der", "die", "das", "und", "ist", "mit", "von", "den", "ein", "nicht"],
+    "fr": ["le", "la", "les", "de", "des", "et", "un", "une", "que", "pour"],
+    "es": ["el", "los", "las", "y", "en", "se", "por", "con", "una", "del"],
+}
 
 # measure, least value, largest value (None: no bound)
 RULES: list[tuple[str, float | None, float | None]] = [
@@ -66,21 +67,25 @@ def _words_in_repeats(pairs: Column) -> Column:
     )
 
 
-def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = None) -> DataFrame:
     """Counts per document: words, their characters, symbols, lines, repeated lines, repeated and stop words.
 
     ``n_repeat_words`` counts the words that lie in an eight-word passage found
     twice or more in the text; ``n_dup_lines`` the lines with a word that equal
-    an earlier line.  The steps are separate projections so that no array is
+    an earlier line.  ``n_stop_words`` counts the words of all lists; it is NULL
+    where ``lang_col`` names a language that has none.  The steps are separate projections so that no array is
     built twice; Spark runs them as one stage without a shuffle.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    split = docs.select(F.col(id_col).alias("id"), text.alias("text")).select(
+    listed = F.coalesce(F.col(lang_col).isin(list(STOP_WORDS)), F.lit(True)) if lang_col else F.lit(True)
+    split = docs.select(F.col(id_col).alias("id"), text.alias("text"), listed.alias("listed")).select(
         "id",
+        "listed",
         "text",
         F.array_remove(F.split("text", SPACE_RUN), "").alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
+    stop_words = sorted({word for words in STOP_WORDS.values() for word in words})
     windows = F.when(
         F.size("words") >= WINDOW,
         F.transform(F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW))),
@@ -92,7 +97,7 @@ def measures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter("words", lambda w: F.lower(w).isin(STOP_WORDS))).cast("long").alias("n_stop_words"),
+        F.when(F.col("listed"), F.size(F.filter("words", lambda w: F.lower(w).isin(stop_words)))).cast("long").alias("n_stop_words"),
         windows.alias("windows"),
     )
     # Only texts with a repeated window need its places.

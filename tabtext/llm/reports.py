@@ -83,7 +83,7 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per document and the verdict of the quality rules."""
-    ruled = quality_rules.apply_rules(quality_rules.measures(read_table(spark, tables_dir, "documents")))
+    ruled = quality_rules.apply_rules(quality_rules.measures(read_table(spark, tables_dir, "documents"), lang_col="lang"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return ruled.select(
         "doc_id",
