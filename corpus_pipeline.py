@@ -17,7 +17,7 @@ from tabtext.sources.files import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
+    """Drop documents in no language: those without a letter, and long ones in none that the corpus names."""
     return language_id.keep_known_languages(docs, language_id.train_filters(docs))
 
 
