@@ -150,9 +150,10 @@ def fill_tables(texts: DataFrame, orders: int, slot_bits: int) -> np.ndarray:
 
 
 def fit_gate(texts: DataFrame, model: MixingModel) -> np.ndarray:
-    """One Newton step of the gate's weights, from sums over all rows of ``texts`` (text).
+    """One Newton step of the gate's weights, from sums over every bit of all rows of ``texts`` (text).
 
-    Every byte of every text adds one of its eight bits, in turn.
+    Bytes are sorted by value, so that those with the same node lie together
+    and are summed as one run.
     """
     orders = len(model.tables)
     pairs = [(i, j) for i in range(orders) for j in range(i, orders)]
@@ -162,15 +163,18 @@ def fit_gate(texts: DataFrame, model: MixingModel) -> np.ndarray:
         for batch in batches:
             for start, stop in blocks(batch.column(0), BLOCK):
                 part = _ended(Texts.of(batch.column(0).slice(start, stop - start)))
-                shift = (np.arange(len(part.data)) % 8).astype(np.uint32)
-                wide = part.data.astype(np.uint32) | np.uint32(256)
-                node, bit = wide >> (shift + np.uint32(1)), (wide >> shift) & np.uint32(1)
-                hints = [model.hint(k, c, node) for k, c in enumerate(_contexts(part, orders))]
-                chance = 1 / (1 + np.exp(-np.clip(sum(model.gate[k].take(node) * h for k, h in enumerate(hints)), -15, 15)))
-                for k, hint in enumerate(hints):
-                    sums[k] += np.bincount(node, (bit - chance) * hint, 256)
-                for k, (i, j) in enumerate(pairs, orders):
-                    sums[k] += np.bincount(node, chance * (1 - chance) * hints[i] * hints[j], 256)
+                order = np.argsort(part.data, kind="stable")
+                data, contexts = part.data[order], [c[order] for c in _contexts(part, orders)]
+                runs = np.flatnonzero(np.diff(data, prepend=data[:1] ^ 1))
+                for node, bit in _bits(data):
+                    hints = [model.hint(k, c, node) for k, c in enumerate(contexts)]
+                    mixed = sum(model.gate[k].take(node) * h for k, h in enumerate(hints))
+                    chance = 1 / (1 + np.exp(-np.clip(mixed, -15, 15)))
+                    error, spread = bit.astype(np.float32) - chance, chance * (1 - chance)
+                    spreads = [spread * hint for hint in hints]
+                    terms = [error * hint for hint in hints] + [spreads[i] * hints[j] for i, j in pairs]
+                    for k, term in enumerate(terms):
+                        sums[k] += np.bincount(node[runs], np.add.reduceat(term, runs), 256)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.reshape(-1))], ["place", "total"])
 
     sums = np.zeros((orders + len(pairs), 256))

@@ -305,6 +305,15 @@ def test_mixing_model_grows_with_the_corpus(spark, data_root):
     assert language_model.model_size(10**9) > language_model.model_size(10**8) > language_model.model_size(10**6)
 
 
+def test_gate_learns_from_every_bit(spark):
+    start = np.full((2, 256), language_model.START_WEIGHT / language_model.STEPS, np.float32)
+    model = language_model.MixingModel(np.full((2, 1 << 12), 10, np.int8), start)
+    gate = language_model.fit_gate(_docs(spark, ["a"]).select("text"), model)
+    # All eight nodes on the way to each of the text's two bytes, its letter and its end.
+    nodes = {(256 | byte) >> shift for byte in (ord("a"), language_model.END_BYTE) for shift in range(1, 9)}
+    assert set(np.flatnonzero((gate != start).any(axis=0))) == nodes
+
+
 def test_chances_of_the_next_byte_add_up(spark):
     model = language_model.train_mixing(_docs(spark, [_prose(i, 80) for i in range(20)]).select("text"), 1600)
     data = np.array([[*b"the ", last] for last in range(256)], np.uint8).reshape(-1)
