@@ -91,10 +91,26 @@ GROUP BY lower(word) ORDER BY count DESC, word LIMIT 20
 """
 
 
+# Lines that one task counts per file.
+LINES_PER_TASK = 250_000
+
+
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "text_lines"))
 
 
+def counts_per_file(lines: DataFrame) -> DataFrame:
+    """Occurrences of every word in every file (``file_name``, ``word``, ``count``).
+
+    Most pairs of file and word are rare, so what a task has to remember grows
+    with its lines.  Tasks therefore get a bounded number of lines.
+    """
+    tasks = -(-lines.count() // LINES_PER_TASK)
+    if tasks > lines.rdd.getNumPartitions():
+        lines = lines.repartition(tasks, "file_name", "line_no")
+    return W.word_count(lines, by=["file_name"])
+
+
 def top_words_job(spark: SparkSession, input_path: str, k: int = 20, fold: bool = False) -> DataFrame:
     """Read text files line by line (blank lines included) and return the ``k`` most frequent words."""
     return W.top_words(W.word_count(read_lines(spark, input_path), fold=fold), k)
@@ -122,12 +138,12 @@ def top_words_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per file; a file delivered twice counts twice."""
-    return W.word_count(_lines(spark, tables_dir), by=["file_name"])
+    return counts_per_file(_lines(spark, tables_dir))
 
 
 def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 most frequent words of every file, with their rank in the file."""
-    counts = W.word_count(_lines(spark, tables_dir), by=["file_name"])
+    counts = counts_per_file(_lines(spark, tables_dir))
     return W.top_words_per_group(counts, ["file_name"]).select("file_name", "word", "count", "rank")
 
 

@@ -45,6 +45,16 @@ def test_totals_count_empty_word_and_lines(spark):
     assert (row["distinct_words"], row["total_words"], row["lines"]) == (7, 9, 5)
 
 
+def test_tasks_count_a_bounded_number_of_lines_per_file(spark, monkeypatch):
+    monkeypatch.setattr(R, "LINES_PER_TASK", 10)
+    lines = spark.range(100).selectExpr("concat('f', id % 3) AS file_name", "id AS line_no", "'a b a' AS value").coalesce(1)
+    counts = R.counts_per_file(lines)
+    assert "REPARTITION_BY_NUM" in counts._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in counts.collect()) == [
+        ("f0", "a", 68), ("f0", "b", 34), ("f1", "a", 66), ("f1", "b", 33), ("f2", "a", 66), ("f2", "b", 33)
+    ]
+
+
 def test_global_rank_is_total_order(spark):
     counts = spark.createDataFrame(
         [(f"w{i:03d}", i % 7) for i in range(300)], "word string, count bigint"
