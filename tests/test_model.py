@@ -68,6 +68,10 @@ def test_training_tests_the_rows_of_the_split(spark, sf0001, monkeypatch):
     assert sorted(r["project_id"] for r in split) == sorted(project for _, project in tested[0])
 
 
+def test_training_partitions_follow_the_rows_up_to_the_cores():
+    assert [success_model.training_partitions(n, cores=12) for n in (0, 20000, 20001, 10**8)] == [1, 1, 2, 12]
+
+
 def test_training_stops_when_the_driver_would_hold_too_much(spark):
     # Made-up campaign rows with four terms and three countries.
     rows = [(f"a b w{i % 2}", 1.0, 1.0, 10, "US GB FR".split()[i % 3], "USD", 1.0) for i in range(12)]
