@@ -72,6 +72,10 @@ def test_training_partitions_follow_the_rows_up_to_the_cores():
     assert [success_model.training_partitions(n, cores=12) for n in (0, 20000, 20001, 10**8)] == [1, 1, 2, 12]
 
 
+def test_fits_run_together_only_while_cores_are_free():
+    assert [success_model.concurrent_fits(partitions, cores=8) for partitions in (1, 3, 8, 40)] == [16, 5, 2, 1]
+
+
 def test_training_stops_when_the_driver_would_hold_too_much(spark):
     # Made-up campaign rows with four terms and three countries.
     rows = [(f"a b w{i % 2}", 1.0, 1.0, 10, "US GB FR".split()[i % 3], "USD", 1.0) for i in range(12)]
