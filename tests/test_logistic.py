@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tabtext.operators import logistic as L
-from tabtext.plans.success_model import logistic
+from tabtext.plans.success_model import fit_regression, logistic
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +64,35 @@ def test_dense_and_sparse_vectors_count_alike(rows):
     counts = L.outcome_counts(mixed, *models, 0.3)
     assert counts.tolist() == L.outcome_counts(rows, *models, 0.3).tolist() and counts.min() > 0
     assert L.outcome_counts(rows.limit(0), *models, 0.3).sum() == 0
+
+
+def test_a_fit_begins_where_another_ended(rows, monkeypatch):
+    passes, one_pass = [], L._pass
+    monkeypatch.setattr(L, "_pass", lambda blocks, fits, *rest: passes.extend(fits) or one_pass(blocks, fits, *rest))
+    everything = rows.withColumn("first_fit", F.lit(0))
+    known, penalties, used = L.moments(everything, 3), [1e-6, 1e-5, 1e-2], np.ones((8, 3), bool)
+    used[2, 2] = False
+    alone = L.fit_together(everything, known, penalties, used, 300, 1e-9)
+    separate = [passes.count(i) for i in range(3)]
+    passes.clear()
+    following = L.fit_together(everything, known, penalties, used, 300, 1e-9, after=[None, 0, 0])
+    assert passes.count(1) < separate[1] / 2 and len(passes) < sum(separate)
+    passes.clear()
+    again = L.fit_together(everything, known, penalties, used, 300, 1e-9, start=alone)
+    assert len(passes) < sum(separate)
+    for coefficients, intercepts in (following, again):
+        assert coefficients == pytest.approx(alone[0], rel=1e-2, abs=1e-4) and intercepts == pytest.approx(alone[1], abs=1e-2)
+        assert coefficients[2, 2] == 0
+
+
+def test_a_model_found_from_a_start_is_the_one_of_mllib(rows, tmp_path):
+    expected = logistic(1e-2).setTol(1e-9).fit(rows)
+    model = fit_regression(rows, 1e-2, (np.full(8, 0.1), 0.0))
+    model.save(str(tmp_path / "model"))
+    for found in (model, LogisticRegressionModel.load(str(tmp_path / "model"))):
+        assert found.coefficients.toArray() == pytest.approx(expected.coefficients.toArray(), rel=1e-2, abs=1e-3)
+        assert found.intercept == pytest.approx(expected.intercept, abs=1e-2)
+        assert (found.getThreshold(), found.getMaxIter()) == (0.3, 300)
+        assert not found.isSet(found.lowerBoundsOnCoefficients)
+    ones = fit_regression(rows.where("label = 1"), 1e-2, (np.zeros(8), np.inf))
+    assert ones.transform(rows).where("prediction = 0").count() == 0
