@@ -68,6 +68,18 @@ def test_training_tests_the_rows_of_the_split(spark, sf0001, monkeypatch):
     assert sorted(r["project_id"] for r in split) == sorted(project for _, project in tested[0])
 
 
+def test_both_models_train_on_one_cleaned_table(spark, sf0001, tmp_path, monkeypatch):
+    cleaned, clean_job = [], M.clean_job
+    monkeypatch.setattr(M, "clean_job", lambda raw, path, **options: cleaned.append(path) or clean_job(raw, path, **options))
+    trained = []
+    monkeypatch.setattr(M, "train_job", lambda path, *rest: trained.append(path))
+    spark.read.parquet(os.path.join(sf0001, "campaigns.parquet")).write.parquet(str(tmp_path / "campaigns.parquet"))
+    runs = [M.model_run(spark, str(tmp_path), stop_words=stop) for stop in (False, True)]
+    assert len(cleaned) == 1 and trained == 2 * cleaned and runs[0] != runs[1]
+    M.model_run(spark, str(tmp_path), stop_words=True, retrain=True)
+    assert len(cleaned) == 2
+
+
 def test_training_partitions_follow_the_rows_up_to_the_cores():
     assert [success_model.training_partitions(n, cores=12) for n in (0, 20000, 20001, 10**8)] == [1, 1, 2, 12]
 
