@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from tabtext.operators import evaluation as E
 from tabtext.plans import campaign_model as M
-from tabtext.plans import success_model
+from tabtext.plans import model_insights, success_model
 from tabtext.plans.document_model import train_document_quality
 from tabtext.plans.success_model import score
 
@@ -80,6 +81,16 @@ def test_both_models_train_on_one_cleaned_table(spark, sf0001, tmp_path, monkeyp
     assert len(cleaned) == 2
 
 
+def test_compared_models_are_trained_at_the_same_time(spark, monkeypatch):
+    # Each made-up run ends only when the other one has begun.
+    both = threading.Barrier(2, timeout=30)
+    monkeypatch.setattr(model_insights, "model_run", lambda *args, stop_words: (both.wait(), str(stop_words))[1])
+    monkeypatch.setattr(model_insights, "read_parquet", lambda spark, path: path)
+    monkeypatch.setattr(model_insights, "compare_predictions", lambda predictions: predictions)
+    found = model_insights.compare_success_models(spark, "")
+    assert found == {"singletons": "False/test_predictions", "stop_words": "True/test_predictions"}
+
+
 def test_training_partitions_follow_the_rows_up_to_the_cores():
     assert [success_model.training_partitions(n, cores=12) for n in (0, 20000, 20001, 10**8)] == [1, 1, 2, 12]
 
