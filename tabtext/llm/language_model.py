@@ -50,19 +50,27 @@ def _ended(texts: Texts) -> Texts:
     return Texts(np.insert(texts.data, texts.offsets[1:], END_BYTE), texts.offsets + np.arange(len(texts.offsets)))
 
 
-def _contexts(texts: Texts, orders: int) -> list[np.ndarray]:
-    """For each order, a hash of the bytes before each byte of the same text."""
-    data = texts.data.astype(np.uint32) + np.uint32(1)
-    context, out = np.zeros(len(data), np.uint32), []
+def _grams(texts: Texts, orders: int) -> np.ndarray:
+    """Each byte and the ``orders`` bytes before it in its text, at most 7, as one number that sorts by the byte first."""
+    grams = texts.data.astype(np.uint64)
     for order in range(1, orders + 1):
-        before = np.zeros(len(data), np.uint32)
-        before[order:] = data[:-order] if order < len(data) else 0
+        before = np.zeros(len(grams), np.uint8)
+        before[order:] = texts.data[:-order] + np.uint8(1) if order < len(grams) else 0
         for k in range(order):
             starts = texts.offsets[:-1] + k
             before[starts[starts < texts.offsets[1:]]] = 0
+        grams = (grams << np.uint64(8)) | before
+    return grams
+
+
+def _split(grams: np.ndarray, orders: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The bytes of ``grams`` and, for each order, a hash of the bytes before them."""
+    context, contexts = np.zeros(len(grams), np.uint32), []
+    for order in range(1, orders + 1):
+        before = ((grams >> np.uint64(8 * (orders - order))) & np.uint64(255)).astype(np.uint32)
         context = (context + before) * np.uint32(0x2C1B3C6D) + np.uint32(order)
-        out.append(context ^ (context >> np.uint32(15)))
-    return out
+        contexts.append(context ^ (context >> np.uint32(15)))
+    return (grams >> np.uint64(8 * orders)).astype(np.uint8), contexts
 
 
 def _slot(context: np.ndarray, node: np.ndarray, slot_bits: int) -> np.ndarray:
@@ -77,10 +85,12 @@ def _bits(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _count(texts: Texts, counters: np.ndarray, slot_bits: int) -> None:
-    contexts = _contexts(texts, len(counters))
-    for node, bit in _bits(texts.data):
+    grams, times = np.unique(_grams(texts, len(counters)), return_counts=True)
+    data, contexts = _split(grams, len(counters))
+    times = times.astype(np.uint32)
+    for node, bit in _bits(data):
         for order, context in enumerate(contexts):
-            np.add.at(counters[order], 2 * _slot(context, node, slot_bits) + bit.astype(np.int64), np.uint32(1))
+            np.add.at(counters[order], 2 * _slot(context, node, slot_bits) + bit.astype(np.int64), times)
 
 
 @dataclass
@@ -152,8 +162,9 @@ def fill_tables(texts: DataFrame, orders: int, slot_bits: int) -> np.ndarray:
 def fit_gate(texts: DataFrame, model: MixingModel) -> np.ndarray:
     """One Newton step of the gate's weights, from sums over every bit of all rows of ``texts`` (text).
 
-    Bytes are sorted by value, so that those with the same node lie together
-    and are summed as one run.
+    Equal bytes after equal contexts are counted and computed once.  They are
+    sorted by the byte, so that those with the same node lie together and are
+    summed as one run.
     """
     orders = len(model.tables)
     pairs = [(i, j) for i in range(orders) for j in range(i, orders)]
@@ -163,14 +174,14 @@ def fit_gate(texts: DataFrame, model: MixingModel) -> np.ndarray:
         for batch in batches:
             for start, stop in blocks(batch.column(0), BLOCK):
                 part = _ended(Texts.of(batch.column(0).slice(start, stop - start)))
-                order = np.argsort(part.data, kind="stable")
-                data, contexts = part.data[order], [c[order] for c in _contexts(part, orders)]
+                grams, times = np.unique(_grams(part, orders), return_counts=True)
+                data, contexts = _split(grams, orders)
                 runs = np.flatnonzero(np.diff(data, prepend=data[:1] ^ 1))
                 for node, bit in _bits(data):
                     hints = [model.hint(k, c, node) for k, c in enumerate(contexts)]
                     mixed = sum(model.gate[k].take(node) * h for k, h in enumerate(hints))
                     chance = 1 / (1 + np.exp(-np.clip(mixed, -15, 15)))
-                    error, spread = bit.astype(np.float32) - chance, chance * (1 - chance)
+                    error, spread = times * (bit - chance), times * chance * (1 - chance)
                     spreads = [spread * hint for hint in hints]
                     terms = [error * hint for hint in hints] + [spreads[i] * hints[j] for i, j in pairs]
                     for k, term in enumerate(terms):
@@ -188,38 +199,36 @@ def fit_gate(texts: DataFrame, model: MixingModel) -> np.ndarray:
 
 
 def _predict(texts: Texts, model: MixingModel) -> np.ndarray:
-    """Natural log probability of each text, whose own weights follow its errors."""
-    n, lengths, orders = len(texts), np.diff(texts.offsets), len(model.tables)
-    contexts = _contexts(texts, orders)
-    own = np.zeros((orders, n), np.float32)  # what each text has added to the gate's weights
-    out = np.zeros(n)
-    at, width = 0, WINDOW
-    while True:
-        live = np.flatnonzero(lengths > at)
-        if not len(live):
-            return out
-        counts = np.minimum(lengths[live] - at, width)
-        edges = np.concatenate([[0], np.cumsum(counts)[:-1]])
-        place = np.arange(counts.sum()) + np.repeat(texts.offsets[live] + at - edges, counts)
-        data, local = texts.data[place], [c[place] for c in contexts]
-        extra = [np.repeat(own[k, live], counts) for k in range(orders)]
-        slope = np.zeros((orders, len(live)), np.float32)
-        cost = np.zeros(len(place), np.float32)
-        for node, bit in _bits(data):
-            hints = [model.hint(k, local[k], node) for k in range(orders)]
-            mixed = (model.gate[0].take(node) + extra[0]) * hints[0]
-            for k in range(1, orders):
-                mixed += (model.gate[k].take(node) + extra[k]) * hints[k]
-            sign = bit.astype(np.float32) * np.float32(2) - np.float32(1)
-            odds = np.exp(-np.clip(mixed * sign, -15, 15))
-            cost += np.log1p(odds)
-            error = sign * odds / (1 + odds)
-            for k in range(orders):
-                slope[k] += np.add.reduceat(error * hints[k], edges)
-        own[:, live] += RATE / STEPS**2 * slope / np.sqrt(8 * counts, dtype=np.float32)
-        np.clip(own, -0.5 / STEPS, 0.5 / STEPS, out=own)
-        out[live] -= np.add.reduceat(cost, edges, dtype=np.float64)
-        at, width = at + width, min(2 * width, LONGEST_WINDOW)
+    """Natural log probability of each text, whose own weights follow its errors.
+
+    What the tables and the gate say of a byte depends on the bytes before it
+    alone, so it is looked up once for all places where they are equal.
+    """
+    orders = len(model.tables)
+    grams, places = np.unique(_grams(texts, orders), return_inverse=True)
+    data, contexts = _split(grams, orders)
+    # For every bit of each gram, the hints and, last, their mix: negative where they are right.
+    hints = np.zeros((orders + 1, len(grams), 8), np.float32)
+    for i, (node, bit) in enumerate(_bits(data)):
+        sign = np.float32(1) - np.float32(2) * bit.astype(np.float32)
+        for k, context in enumerate(contexts):
+            hint = model.hint(k, context, node) * sign
+            hints[k, :, i] = hint
+            hints[orders, :, i] += model.gate[k].take(node) * hint
+    out = np.zeros(len(texts))
+    for text, (at, end) in enumerate(zip(texts.offsets[:-1].tolist(), texts.offsets[1:].tolist())):
+        own = np.append(np.zeros(orders, np.float32), np.float32(1))  # what the text has added to the gate's weights
+        width = WINDOW
+        while at < end:
+            local = hints.take(places[at : min(end, at + width)], axis=1).reshape(orders + 1, -1)
+            odds = np.exp(np.minimum(np.maximum(own @ local, -15), 15))
+            whole = 1 + odds
+            # One logarithm for four factors, whose product cannot overflow.
+            out[text] -= np.log(whole.reshape(4, -1).prod(axis=0)).sum(dtype=np.float64)
+            added = own[:orders] - local[:orders] @ (odds / whole) * (RATE / STEPS**2 / local.shape[1] ** 0.5)
+            own[:orders] = np.minimum(np.maximum(added, -0.5 / STEPS), 0.5 / STEPS)
+            at, width = at + width, min(2 * width, LONGEST_WINDOW)
+    return out
 
 
 def train_mixing(texts: DataFrame, tokens: int) -> MixingModel:

@@ -314,6 +314,19 @@ def test_gate_learns_from_every_bit(spark):
     assert set(np.flatnonzero((gate != start).any(axis=0))) == nodes
 
 
+def test_equal_bytes_after_equal_contexts_are_computed_once(monkeypatch):
+    looked_up, slot = [], language_model._slot
+    monkeypatch.setattr(language_model, "_slot", lambda context, *rest: looked_up.append(len(context)) or slot(context, *rest))
+    data = np.frombuffer(b"one two " * 500, np.uint8)
+    texts, counters = Texts(data, np.array([0, 1600, len(data)])), np.zeros((2, 2 << 12), np.uint32)
+    language_model._count(texts, counters, 12)
+    assert counters.sum(axis=1).tolist() == [8 * len(data)] * 2
+    model = language_model.MixingModel(np.full((2, 1 << 12), 10, np.int8), np.full((2, 256), 0.04, np.float32))
+    assert (language_model._predict(texts, model) < 0).all()
+    # Eight places that repeat, and the first two of a text.
+    assert max(looked_up) == 10
+
+
 def test_chances_of_the_next_byte_add_up(spark):
     model = language_model.train_mixing(_docs(spark, [_prose(i, 80) for i in range(20)]).select("text"), 1600)
     data = np.array([[*b"the ", last] for last in range(256)], np.uint8).reshape(-1)
